@@ -1,0 +1,26 @@
+"""Join helpers for the star schema.
+
+Dimension lookups are many-to-one, so no join multiplies fact rows. A
+dimension is broadcast explicitly only after a bounded row check; otherwise
+the planner chooses (its size-based broadcast threshold at plan time and
+adaptive execution at run time, with sort-merge join and skew splitting
+beyond that).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A calendar holds one row per day; 200,000 rows is more than five centuries.
+CALENDAR_MAX_ROWS = 200_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
+    large the table turns out to be; beyond the bound the planner decides.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
