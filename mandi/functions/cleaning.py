@@ -82,8 +82,8 @@ def parse_rating(c: Column | str) -> Column:
     raw = col_of(c)
     text = F.lower(strip(F.replace(raw, F.lit(" stars"), F.lit(""))))
     parts = F.split(text, "/", -1)
-    first = read_number(F.get(parts, 0))
-    second = read_number(F.get(parts, 1))
+    first = read_number(strip(F.get(parts, 0)))
+    second = read_number(strip(F.get(parts, 1)))
     with_slash = F.when((F.size(parts) == 2) & first.isNotNull() & second.isNull(), first)
     value = F.when(text.contains("/"), with_slash).otherwise(read_number(text))
     return _unless_missing(raw, value)

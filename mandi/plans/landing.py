@@ -10,19 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandi.functions import cleaning as c
-from mandi.functions.text import READER_NA_TOKENS
-from mandi.sources.tables import LANDING_TEXT_COLUMNS, Tables
-
-
-def with_reader_nulls(lines: DataFrame) -> DataFrame:
-    """Turn the file reader's missing-value tokens (exact text) into NULL in
-    every business text column; lineage columns pass through unchanged."""
-    cols = [
-        F.when(~F.col(name).isin(*READER_NA_TOKENS), F.col(name)).alias(name)
-        if name in LANDING_TEXT_COLUMNS else F.col(name)
-        for name in lines.columns
-    ]
-    return lines.select(*cols)
+from mandi.operators.landing import with_reader_nulls
+from mandi.sources.tables import Tables
 
 
 def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
