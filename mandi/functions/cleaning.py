@@ -1,13 +1,20 @@
 """Parsers and standardisers for the columns of the order export.
 
-Each function takes the raw text column and returns the cleaned column.
 They reproduce the behaviour of the original pandas cleaning notebook,
 quirks included, as Catalyst expressions (no Python UDFs).
+
+Cleaners whose rule reads one intermediate value several times (the
+normalised text, its first part, the parsed number) work on a DataFrame:
+``cleaner(df, column, out=None)`` computes each intermediate once as a
+temporary column and replaces ``column`` (or adds ``out``). Catalyst keeps
+such a projection separate instead of copying the expression into every
+use, and the stages still fuse into one generated-code pipeline. Cleaners
+that read their input once are plain Column -> Column functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandi.functions.text import (
@@ -67,6 +74,21 @@ def _unless_missing(raw: Column, value: Column) -> Column:
     return F.when(~is_missing(raw), value)
 
 
+def _staged(df: DataFrame, column: str, out: str | None, stages: list[dict], final) -> DataFrame:
+    """Add ``stages`` (each a dict name -> Column factory over the previous
+    columns) one projection at a time, then ``out`` from ``final``; drop the
+    temporaries."""
+    temps = []
+    for stage in stages:
+        df = df.withColumns({name: make() for name, make in stage.items()})
+        temps += list(stage)
+    return df.withColumn(out or column, final()).drop(*temps)
+
+
+def _tmp(column: str, part: str) -> str:
+    return f"__{column}_{part}"
+
+
 def parse_price(c: Column | str) -> Column:
     """'Rs 1,250.00' -> 1250.0, '₹999' -> 999.0; anything unreadable -> NULL."""
     raw = col_of(c)
@@ -76,26 +98,34 @@ def parse_price(c: Column | str) -> Column:
     return _unless_missing(raw, read_number(strip(text)))
 
 
-def parse_rating(c: Column | str) -> Column:
+def parse_rating(df: DataFrame, column: str = "customer_rating", out: str | None = None) -> DataFrame:
     """'4.5 stars' -> 4.5, '4/x' -> 4.0, '4/5' -> NULL (the export's fraction
     notation yields no value), other slash forms -> NULL."""
-    raw = col_of(c)
-    text = F.lower(strip(F.replace(raw, F.lit(" stars"), F.lit(""))))
-    parts = F.split(text, "/", -1)
-    first = read_number(strip(F.get(parts, 0)))
-    second = read_number(strip(F.get(parts, 1)))
-    with_slash = F.when((F.size(parts) == 2) & first.isNotNull() & second.isNull(), first)
-    value = F.when(text.contains("/"), with_slash).otherwise(read_number(text))
-    return _unless_missing(raw, value)
+    t, parts, a, b = (_tmp(column, x) for x in ("t", "parts", "a", "b"))
+    raw = F.col(column)
+
+    def final() -> Column:
+        with_slash = F.when((F.size(parts) == 2) & F.col(a).isNotNull() & F.col(b).isNull(), F.col(a))
+        value = F.when(F.col(t).contains("/"), with_slash).otherwise(read_number(t))
+        return _unless_missing(raw, value)
 
+    return _staged(df, column, out, [
+        {t: lambda: F.lower(strip(F.replace(raw, F.lit(" stars"), F.lit(""))))},
+        {parts: lambda: F.split(t, "/", -1)},
+        {a: lambda: read_number(strip(F.get(F.col(parts), 0))),
+         b: lambda: read_number(strip(F.get(F.col(parts), 1)))},
+    ], final)
 
-def standardise_city(c: Column | str) -> Column:
+
+def standardise_city(df: DataFrame, column: str = "customer_city", out: str | None = None) -> DataFrame:
     """' BANGLORE ' -> Bengaluru, 'Mumbai/Bombay' -> Mumbai, 'new-town' -> New-Town."""
-    raw = col_of(c)
-    text = F.lower(strip(raw))
-    text = F.when(text.contains("/"), strip(F.get(F.split(text, "/", -1), 0))).otherwise(text)
-    mapped = F.coalesce(map_values(text, CITY_ALIASES), text)
-    return _unless_missing(raw, title_case(mapped))
+    first = _tmp(column, "first")
+    raw = F.col(column)
+    return _staged(df, column, out, [
+        # The first '/'-separated part (the whole text when there is no '/').
+        {first: lambda: strip(F.get(F.split(F.lower(strip(raw)), "/", -1), 0))},
+    ], lambda: _unless_missing(raw, title_case(F.coalesce(map_values(F.col(first), CITY_ALIASES),
+                                                          F.col(first)))))
 
 
 def parse_flag(c: Column | str) -> Column:
@@ -104,16 +134,20 @@ def parse_flag(c: Column | str) -> Column:
     return F.coalesce(text.isin(*TRUE_WORDS), F.lit(False))
 
 
-def standardise_category(c: Column | str) -> Column:
+def standardise_category(df: DataFrame, column: str = "category", out: str | None = None) -> DataFrame:
     """Normalise separators and spacing, drop every 'and' substring (also inside
     words: 'Handbags' -> 'Hbags'), map Electronics spellings, title-case the rest."""
-    raw = col_of(c)
-    text = F.lower(strip(raw))
-    text = F.translate(text, "/&-", "   ")
-    text = collapse_spaces(text)
-    text = strip(F.replace(text, F.lit("and"), F.lit("")))
-    value = F.when(text.isin(*ELECTRONICS_SPELLINGS), F.lit("Electronics")).otherwise(title_case(text))
-    return _unless_missing(raw, value)
+    t = _tmp(column, "t")
+    raw = F.col(column)
+
+    def words() -> Column:
+        spaced = collapse_spaces(F.translate(F.lower(strip(raw)), "/&-", "   "))
+        return strip(F.replace(spaced, F.lit("and"), F.lit("")))
+
+    return _staged(df, column, out, [
+        {t: words},
+    ], lambda: _unless_missing(raw, F.when(F.col(t).isin(*ELECTRONICS_SPELLINGS), F.lit("Electronics"))
+                               .otherwise(title_case(t))))
 
 
 def digit_runs(c: Column | str) -> Column:
@@ -123,28 +157,31 @@ def digit_runs(c: Column | str) -> Column:
     return F.transform(runs, lambda x: x.try_cast("bigint"))
 
 
-def parse_delivery_days(c: Column | str, max_days: int = 30) -> Column:
-    """'Same Day' -> 0, '1-2 days' -> 1.5, '3' -> 3; values outside 0..max_days -> NULL."""
-    raw = col_of(c)
-    text = F.lower(strip(raw))
-    runs = digit_runs(text)
-    n = F.size(runs)
-    first = F.get(runs, 0).cast("double")
-    second = F.get(runs, 1).cast("double")
-    days = (
-        F.when(text.contains("same"), F.lit(0.0))
-        .when(n >= 2, (first + second) / 2)
-        .when(n == 1, first)
-    )
-    return _unless_missing(raw, F.when(days.between(0, max_days), days))
-
-
-def standardise_payment(c: Column | str) -> Column:
+def parse_delivery_days(df: DataFrame, column: str = "delivery_days", out: str | None = None,
+                        max_days: int = 30) -> DataFrame:
+    """'Same Day' -> 0, '1-2 days' -> 1.5, '3' -> 3; values outside 0..max_days -> NULL.
+
+    Only the first two digit runs matter; they are taken with two plain
+    regular-expression extractions (empty when absent).
+    """
+    t, a, b, days = (_tmp(column, x) for x in ("t", "a", "b", "days"))
+    raw = F.col(column)
+    return _staged(df, column, out, [
+        {t: lambda: F.lower(strip(raw))},
+        {a: lambda: F.regexp_extract(t, "([0-9]+)", 1).try_cast("double"),
+         b: lambda: F.regexp_extract(t, "[0-9]+[^0-9]+([0-9]+)", 1).try_cast("double")},
+        {days: lambda: F.when(F.col(t).contains("same"), F.lit(0.0))
+         .when(F.col(b).isNotNull(), (F.col(a) + F.col(b)) / 2).otherwise(F.col(a))},
+    ], lambda: _unless_missing(raw, F.when(F.col(days).between(0, max_days), F.col(days))))
+
+
+def standardise_payment(df: DataFrame, column: str = "payment_method", out: str | None = None) -> DataFrame:
     """'PhonePe' -> UPI, 'CC' -> Card, 'C.O.D' -> Cash, other text title-cased."""
-    raw = col_of(c)
-    text = F.lower(strip(raw))
-    value = F.coalesce(map_values(text, PAYMENT_FAMILIES), title_case(text))
-    return _unless_missing(raw, value)
+    t = _tmp(column, "t")
+    raw = F.col(column)
+    return _staged(df, column, out, [{t: lambda: F.lower(strip(raw))}],
+                   lambda: _unless_missing(raw, F.coalesce(map_values(F.col(t), PAYMENT_FAMILIES),
+                                                           title_case(t))))
 
 
 def parse_order_date(c: Column | str) -> Column:

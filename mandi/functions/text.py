@@ -21,7 +21,17 @@ READER_NA_TOKENS = (
 
 # A plain decimal number: optional sign, digits with an optional point, optional exponent.
 _NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_EDGE_SPACE_RE = r"(?U)^\s+|\s+$"
+
+# Every character Python's str.strip() removes: ASCII spaces and controls
+# 0x09-0x0D and 0x1C-0x20, NEL, no-break space and the Unicode space separators.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# Private-use character that marks word starts inside title_case.
+_WORD_MARK = "\ue000"
 
 
 def col_of(c: Column | str) -> Column:
@@ -41,33 +51,35 @@ def null_if_missing(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove surrounding white space of any kind (tabs, newlines, Unicode spaces)."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE_RE, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def collapse_spaces(c: Column | str) -> Column:
     """Turn every run of white space into one space and strip the ends."""
-    return strip(F.regexp_replace(col_of(c), r"(?U)\s+", " "))
+    runs = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE) + "]+"
+    return strip(F.regexp_replace(col_of(c), runs, " "))
 
 
 def title_case(c: Column | str) -> Column:
     """Upper-case each letter that starts the text or follows a non-letter;
     lower-case every other letter ("new-town" -> "New-Town", "3rd" -> "3Rd").
 
-    The text is cut into alternating runs of letters and non-letters; each
-    letter run is capitalised with ``initcap``.
+    ``initcap`` only starts a word after a space, so a marker and a space are
+    put after every non-letter, ``initcap`` runs, and the markers are taken
+    out again. All three steps are plain expressions inside generated code.
     """
-    runs = F.regexp_extract_all(F.lower(col_of(c)), F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    return F.array_join(F.transform(runs, F.initcap), "")
+    marked = F.regexp_replace(F.lower(col_of(c)), r"(\P{L})", "$1" + _WORD_MARK + " ")
+    return F.replace(F.initcap(marked), F.lit(_WORD_MARK + " "), F.lit(""))
 
 
 def read_number(c: Column | str) -> Column:
     """Parse text that is exactly a decimal number into a double, else NULL.
 
     ``try_cast`` alone would accept 'nan', 'Infinity' and suffixes such as '4.5d',
-    so the text is checked against a plain-number pattern first.
+    so only a whole-text match of a plain-number pattern is cast (no match
+    gives the empty string, which casts to NULL).
     """
-    c = col_of(c)
-    return F.when(c.rlike(_NUMBER_RE), c.try_cast("double"))
+    return F.regexp_extract(col_of(c), _NUMBER_RE, 0).try_cast("double")
 
 
 def map_values(c: Column, mapping: dict[str, str]) -> Column:

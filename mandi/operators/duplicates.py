@@ -31,8 +31,8 @@ def _amount_key(raw: Column) -> Column:
     """
     value = null_if_missing(raw)
     number = read_number(strip(value))
-    return F.when(number.isNotNull(), F.concat(F.lit("n:"), (number + 0.0).cast("string"))).when(
-        value.isNotNull(), F.concat(F.lit("t:"), value))
+    return F.coalesce(F.concat(F.lit("n:"), (number + 0.0).cast("string")),
+                      F.concat(F.lit("t:"), value))
 
 
 def with_duplicate_key(lines: DataFrame) -> DataFrame:

@@ -48,18 +48,18 @@ def clean_orders(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD,
     df = with_reader_nulls(lines)
     df = df.withColumns({
         "original_price_inr": c.parse_price("original_price_inr"),
-        "customer_rating": c.parse_rating("customer_rating"),
-        "customer_city": c.standardise_city("customer_city"),
         **{name: c.parse_flag(name) for name in FLAG_COLUMNS},
-        "category": c.standardise_category("category"),
-        "delivery_days": c.parse_delivery_days("delivery_days"),
     })
+    df = c.parse_rating(df, "customer_rating")
+    df = c.standardise_city(df, "customer_city")
+    df = c.standardise_category(df, "category")
+    df = c.parse_delivery_days(df, "delivery_days")
     df = drop_error_groups(df, bulk_threshold)
     if checkpoint:
         df = df.checkpoint(eager=True)
     df = correct_decimal_shift(df, "original_price_inr", "product_id", "corrected_price")
+    df = c.standardise_payment(df, "payment_method")
     df = df.withColumns({
-        "payment_method": c.standardise_payment("payment_method"),
         "delivery_charges": F.coalesce(read_number(strip(F.col("delivery_charges"))), F.lit(0.0)),
         "festival_name": F.coalesce(F.col("festival_name"), F.lit(NO_FESTIVAL)),
         "final_amount_inr": read_number(strip(F.col("final_amount_inr"))),

@@ -30,12 +30,14 @@ def clean_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer rating text -> number."""
-    return _per_line(spark, data_dir, c.parse_rating("customer_rating").alias("customer_rating"))
+    lines = Tables(spark, data_dir).landing.select("src_row", "customer_rating")
+    return c.parse_rating(lines, "customer_rating")
 
 
 def clean_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer city text -> one spelling per city."""
-    return _per_line(spark, data_dir, c.standardise_city("customer_city").alias("customer_city"))
+    lines = Tables(spark, data_dir).landing.select("src_row", "customer_city")
+    return c.standardise_city(lines, "customer_city")
 
 
 def clean_bool(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,8 @@ def clean_bool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product category text -> standard category."""
-    return _per_line(spark, data_dir, c.standardise_category("category").alias("category"))
+    lines = Tables(spark, data_dir).landing.select("src_row", "category")
+    return c.standardise_category(lines, "category")
 
 
 def extract_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +61,14 @@ def extract_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery-time text -> days (0 to 30, else NULL)."""
-    return _per_line(spark, data_dir, c.parse_delivery_days("delivery_days").alias("delivery_days"))
+    lines = Tables(spark, data_dir).landing.select("src_row", "delivery_days")
+    return c.parse_delivery_days(lines, "delivery_days")
 
 
 def clean_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment method text -> payment family."""
-    return _per_line(spark, data_dir, c.standardise_payment("payment_method").alias("payment_method"))
+    lines = Tables(spark, data_dir).landing.select("src_row", "payment_method")
+    return c.standardise_payment(lines, "payment_method")
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:

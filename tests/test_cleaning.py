@@ -15,6 +15,13 @@ def run(spark, fn, values, dtype="string"):
     return [r[0] for r in df.orderBy("i").select(fn(F.col("v"))).collect()]
 
 
+def run_staged(spark, fn, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    out = fn(df, "v", out="cleaned")
+    assert out.columns == ["i", "v", "cleaned"]
+    return [r.cleaned for r in out.orderBy("i").collect()]
+
+
 def test_price(spark):
     got = run(spark, c.parse_price, ["Rs 1,250.00", "₹999", "Price on Request", "abc", "4.5d", None,
                                      "12,345.67", "inf", "nan", "NA", " 42 ", "₹1,250.00", "1e3", "-5"])
@@ -23,7 +30,7 @@ def test_price(spark):
 
 
 def test_rating(spark):
-    got = run(spark, c.parse_rating, ["4.5 stars", " 3.0 ", "4", "4/5", "4/x", "a/5", "1/2/3",
+    got = run_staged(spark, c.parse_rating, ["4.5 stars", " 3.0 ", "4", "4/5", "4/x", "a/5", "1/2/3",
                                       "4.5 Stars", None, "N/A", "4 / x", "", "5/"])
     assert got == [4.5, 3.0, 4.0, None, 4.0, None, None, None, None, None, 4.0, None, 5.0]
 
@@ -31,11 +38,11 @@ def test_rating(spark):
 def test_city(spark):
     values = [" BANGLORE ", "Mumbai/Bombay", "madras / chennai", "new-town", "Delhi NCR", "Cochin",
               "Pālakkād", "\tpune\t", None, "NA", "calcutta", "o'brien nagar", "Navi  Mumbai"]
-    got = run(spark, c.standardise_city, values)
+    got = run_staged(spark, c.standardise_city, values)
     assert got == ["Bengaluru", "Mumbai", "Chennai", "New-Town", "Delhi", "Cochin", "Pālakkād",
                    "Pune", None, None, "Kolkata", "O'Brien Nagar", "Navi  Mumbai"]
     # Applying the cleaner to its own output changes nothing.
-    assert run(spark, c.standardise_city, got) == got
+    assert run_staged(spark, c.standardise_city, got) == got
 
 
 def test_flags(spark):
@@ -45,7 +52,7 @@ def test_flags(spark):
 
 
 def test_category(spark):
-    got = run(spark, c.standardise_category, [
+    got = run_staged(spark, c.standardise_category, [
         "Electronics & Accessories", "ELECTRONICSS", "Home-Kitchen", "Handbags",
         "Sports and Fitness", "Fashion/Handbags", "and", None, "null", "electronic  accessories"])
     assert got == ["Electronics", "Electronics", "Home Kitchen", "Hbags", "Sports  Fitness",
@@ -58,14 +65,14 @@ def test_digit_runs(spark):
 
 
 def test_delivery_days(spark):
-    got = run(spark, c.parse_delivery_days, [
+    got = run_staged(spark, c.parse_delivery_days, [
         "Same Day", "1-2 days", "3", "3.5", "3.0", "-1", "45", "1-2-9", "soon", "30", "31", "Express",
         None, "NA", "courier note: first attempt failed, then 6 days"])
     assert got == [0.0, 1.5, 3.0, 4.0, 1.5, 1.0, None, 1.5, None, 30.0, None, None, None, None, 6.0]
 
 
 def test_payment(spark):
-    got = run(spark, c.standardise_payment, [
+    got = run_staged(spark, c.standardise_payment, [
         "PhonePe", "CC", "C.O.D", "bnpl", "gift card", "EMI", "net banking", " credit_card ", "Google Pay",
         "wallet", None, "None"])
     assert got == ["UPI", "Card", "Cash", "Cash", "Gift Card", "Emi", "Net Banking", "Card", "UPI",
