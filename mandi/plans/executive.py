@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mandi.functions.formatting import format_kpi
 from mandi.functions.measures import total
 from mandi.operators.scalars import attach_row
 from mandi.operators.topk import ranked_top
@@ -70,3 +71,20 @@ def top_categories(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return ranked_top(revenue, k, [F.desc("revenue"), F.asc_nulls_last("subcategory")],
                       ["subcategory", "revenue"])
 
+
+
+def kpi_tiles(spark: SparkSession, data_dir: str, as_of_year: int = 2024) -> DataFrame:
+    """The executive KPI tiles of the reporting year as display text:
+    revenue and AOV in rupees with magnitude suffix, active customers,
+    orders, and the three growth rates as percentages."""
+    yoy = exec_yoy(spark, data_dir, as_of_year)
+    return yoy.select(
+        "year",
+        format_kpi("total_revenue", unit="₹").alias("revenue"),
+        format_kpi("active_customers").alias("active_customers"),
+        format_kpi("aov", unit="₹").alias("aov"),
+        format_kpi("total_orders", precision=0).alias("orders"),
+        format_kpi("revenue_growth", "percent").alias("revenue_growth"),
+        format_kpi("customer_growth", "percent").alias("customer_growth"),
+        format_kpi("aov_growth", "percent").alias("aov_growth"),
+    )
