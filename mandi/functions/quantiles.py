@@ -4,7 +4,8 @@ Spark's ``percentile``/``median`` aggregates keep every distinct value of a
 group in one buffer, so a product holding a third of all lines would land in
 one task. Here the work is split instead:
 
-1. pre-aggregate ``(group, value) -> count`` (map-side combine);
+1. pre-aggregate ``(group, value) -> count`` (map-side combine) and
+   checkpoint the result into ``spark.checkpoint.dir``;
 2. every wanted rank becomes a *target* with a value range ``[lo, hi]``;
 3. while some target's range still holds more than ``exact_rows`` distinct
    values, count the range in ``bins`` equal-width buckets (a grouped
@@ -41,10 +42,13 @@ def grouped_quantiles(
     group_keys = list(keys) if keys else [_GROUP]
     src = df if keys else df.withColumn(_GROUP, F.lit(0))
     v = F.col(value).cast("double")
+    # The pairs feed the size check, the group statistics and the final pick:
+    # store them once so the input is scanned and aggregated a single time.
     pairs = (
         src.where(v.isNotNull())
         .groupBy(*group_keys, v.alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
+        .checkpoint(eager=True)
     )
     stats = pairs.groupBy(*group_keys).agg(
         F.sum("c").alias("n"),
@@ -70,8 +74,7 @@ def grouped_quantiles(
 
     widest = targets.agg(F.max("d")).first()[0]
     if widest is not None and widest > exact_rows:
-        # Large groups: materialise the pairs once and narrow ranges by buckets.
-        pairs = pairs.checkpoint()
+        # Large groups: narrow each target's range by bucket counts.
         while widest > exact_rows:
             targets = _narrow(pairs, targets, group_keys, target_keys, bins).checkpoint()
             widest = targets.agg(F.max("d")).first()[0]
