@@ -98,14 +98,22 @@ def parse_price(c: Column | str) -> Column:
     return _unless_missing(raw, read_number(strip(text)))
 
 
-def parse_rating(df: DataFrame, column: str = "customer_rating", out: str | None = None) -> DataFrame:
+def parse_rating(df: DataFrame, column: str = "customer_rating", out: str | None = None,
+                 slash: str = "reference") -> DataFrame:
     """'4.5 stars' -> 4.5, '4/x' -> 4.0, '4/5' -> NULL (the export's fraction
-    notation yields no value), other slash forms -> NULL."""
+    notation yields no value), other slash forms -> NULL.
+
+    ``slash='numerator'`` reads a valid 'n/d' as n instead (the intent of the
+    original rule); other slash forms behave as in the default.
+    """
+    if slash not in ("reference", "numerator"):
+        raise ValueError(f"unknown slash rule {slash!r}")
     t, parts, a, b = (_tmp(column, x) for x in ("t", "parts", "a", "b"))
     raw = F.col(column)
 
     def final() -> Column:
-        with_slash = F.when((F.size(parts) == 2) & F.col(a).isNotNull() & F.col(b).isNull(), F.col(a))
+        second_ok = F.lit(True) if slash == "numerator" else F.col(b).isNull()
+        with_slash = F.when((F.size(parts) == 2) & F.col(a).isNotNull() & second_ok, F.col(a))
         value = F.when(F.col(t).contains("/"), with_slash).otherwise(read_number(t))
         return _unless_missing(raw, value)
 
@@ -134,14 +142,21 @@ def parse_flag(c: Column | str) -> Column:
     return F.coalesce(text.isin(*TRUE_WORDS), F.lit(False))
 
 
-def standardise_category(df: DataFrame, column: str = "category", out: str | None = None) -> DataFrame:
+def standardise_category(df: DataFrame, column: str = "category", out: str | None = None,
+                         and_word_only: bool = False) -> DataFrame:
     """Normalise separators and spacing, drop every 'and' substring (also inside
-    words: 'Handbags' -> 'Hbags'), map Electronics spellings, title-case the rest."""
+    words: 'Handbags' -> 'Hbags'), map Electronics spellings, title-case the rest.
+
+    ``and_word_only=True`` removes only the word 'and' and closes the gap it
+    leaves ('Sports and Fitness' -> 'Sports Fitness', 'Handbags' kept).
+    """
     t = _tmp(column, "t")
     raw = F.col(column)
 
     def words() -> Column:
         spaced = collapse_spaces(F.translate(F.lower(strip(raw)), "/&-", "   "))
+        if and_word_only:
+            return collapse_spaces(F.regexp_replace(spaced, r"\band\b", ""))
         return strip(F.replace(spaced, F.lit("and"), F.lit("")))
 
     return _staged(df, column, out, [

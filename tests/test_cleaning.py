@@ -101,3 +101,15 @@ def test_no_python_udfs_in_cleaning_plan(spark, small_dir):
     from mandi.sources.tables import Tables
     plan = clean_orders(Tables(spark, small_dir).landing, checkpoint=False)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_rating_numerator_rule(spark):
+    df = spark.createDataFrame([(0, "4/5"), (1, "4/x"), (2, "a/5"), (3, "1/2/3")], "i int, v string")
+    out = c.parse_rating(df, "v", out="r", slash="numerator").orderBy("i")
+    assert [r.r for r in out.collect()] == [4.0, 4.0, None, None]
+
+
+def test_category_word_rule(spark):
+    df = spark.createDataFrame([(0, "Sports and Fitness"), (1, "Handbags"), (2, "and")], "i int, v string")
+    out = c.standardise_category(df, "v", out="k", and_word_only=True).orderBy("i")
+    assert [r.k for r in out.collect()] == ["Sports Fitness", "Handbags", ""]
