@@ -1,7 +1,8 @@
 """Parsers and standardisers for the columns of the order export.
 
-They reproduce the behaviour of the original pandas cleaning notebook,
-quirks included, as Catalyst expressions (no Python UDFs).
+They keep the export's established cleaning rules, quirks included (a
+fraction rating yields no value, 'and' is removed even inside words), and
+run as Catalyst expressions (no Python UDFs).
 
 Cleaners whose rule reads one intermediate value several times (the
 normalised text, its first part, the parsed number) work on a DataFrame:
@@ -99,14 +100,14 @@ def parse_price(c: Column | str) -> Column:
 
 
 def parse_rating(df: DataFrame, column: str = "customer_rating", out: str | None = None,
-                 slash: str = "reference") -> DataFrame:
+                 slash: str = "drop") -> DataFrame:
     """'4.5 stars' -> 4.5, '4/x' -> 4.0, '4/5' -> NULL (the export's fraction
     notation yields no value), other slash forms -> NULL.
 
-    ``slash='numerator'`` reads a valid 'n/d' as n instead (the intent of the
-    original rule); other slash forms behave as in the default.
+    ``slash='numerator'`` reads a valid 'n/d' as n instead of dropping it;
+    other slash forms behave as with the default ``'drop'``.
     """
-    if slash not in ("reference", "numerator"):
+    if slash not in ("drop", "numerator"):
         raise ValueError(f"unknown slash rule {slash!r}")
     t, parts, a, b = (_tmp(column, x) for x in ("t", "parts", "a", "b"))
     raw = F.col(column)
