@@ -5,7 +5,7 @@ group in one buffer, so a product holding a third of all lines would land in
 one task. Here the work is split instead:
 
 1. pre-aggregate ``(group, value) -> count`` (map-side combine) and
-   checkpoint the result into ``spark.checkpoint.dir``;
+   store the result once under ``spark.checkpoint.dir``;
 2. every wanted rank becomes a *target* with a value range ``[lo, hi]``;
 3. while some target's range still holds more than ``exact_rows`` distinct
    values, count the range in ``bins`` equal-width buckets (a grouped
@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mandi.session import materialize
+
 _GROUP = "__group"
 
 
@@ -44,12 +46,9 @@ def grouped_quantiles(
     v = F.col(value).cast("double")
     # The pairs feed the size check, the group statistics and the final pick:
     # store them once so the input is scanned and aggregated a single time.
-    pairs = (
-        src.where(v.isNotNull())
-        .groupBy(*group_keys, v.alias("v"))
-        .agg(F.count(F.lit(1)).alias("c"))
-        .checkpoint(eager=True)
-    )
+    pairs = materialize(
+        src.where(v.isNotNull()).groupBy(*group_keys, v.alias("v")).agg(F.count(F.lit(1)).alias("c")),
+        "quantile-pairs")
     stats = pairs.groupBy(*group_keys).agg(
         F.sum("c").alias("n"),
         F.count(F.lit(1)).alias("d"),
@@ -76,7 +75,7 @@ def grouped_quantiles(
     if widest is not None and widest > exact_rows:
         # Large groups: narrow each target's range by bucket counts.
         while widest > exact_rows:
-            targets = _narrow(pairs, targets, group_keys, target_keys, bins).checkpoint()
+            targets = materialize(_narrow(pairs, targets, group_keys, target_keys, bins), "quantile-targets")
             widest = targets.agg(F.max("d")).first()[0]
 
     in_range = pairs.join(targets, group_keys).where(F.col("v").between(F.col("lo"), F.col("hi")))

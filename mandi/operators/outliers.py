@@ -18,11 +18,14 @@ from mandi.functions.quantiles import grouped_quantiles
 SHIFT_BANDS = ((9, 20, 10), (90, 200, 100), (900, 2000, 1000))
 
 
-def correct_decimal_shift(lines: DataFrame, price: str, group: str, out: str) -> DataFrame:
+def correct_decimal_shift(lines: DataFrame, price: str, group: str, out: str,
+                          medians_from: DataFrame | None = None) -> DataFrame:
     """Add ``out``: ``price`` divided back where it sits in a shift band of
     the median price of its ``group``; unchanged otherwise (and when the price,
-    the group or the median is NULL)."""
-    keyed = lines.where(F.col(group).isNotNull())
+    the group or the median is NULL). Medians are taken over ``medians_from``
+    (default: ``lines`` itself)."""
+    source = lines if medians_from is None else medians_from
+    keyed = source.where(F.col(group).isNotNull())
     medians = grouped_quantiles(keyed, [group], price, {"__median": 0.5})
     p, m = F.col(price), F.col("__median")
     fixed = None

@@ -15,9 +15,10 @@ Steps, in the order that matters for the results:
 7. parse the order date.
 
 The de-duplicated lines feed four consumers (per-product medians, three
-table-wide statistics and the output itself), so they are checkpointed once
-into the cluster's shared checkpoint folder: the duplicate-group shuffles run
-once, and a lost executor re-reads the checkpoint instead of replaying them.
+table-wide statistics and the output itself), so they are stored once as a
+table in the cluster's shared checkpoint folder: the duplicate-group
+shuffles run once, and a lost executor re-reads the table instead of
+replaying them.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from pyspark.sql import functions as F
 from mandi.functions import cleaning as c
 from mandi.functions.text import read_number, strip
 from mandi.operators.duplicates import BULK_THRESHOLD, drop_error_groups
-from mandi.operators.imputation import fill_with_mean, fill_with_median, fill_with_mode
+from mandi.operators.imputation import fill, mean_row, median_row, mode_row
 from mandi.operators.outliers import correct_decimal_shift
+from mandi.session import materialize, spread_if_narrow
 from mandi.operators.landing import with_reader_nulls
 from mandi.sources.tables import LANDING_LINEAGE_COLUMNS, LANDING_TEXT_COLUMNS
 
@@ -42,8 +44,8 @@ def clean_orders(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD,
     """Cleaned order lines with typed columns plus ``corrected_price``;
     lineage columns (``src_file``, ``src_row``, ``ingest_ts``) are kept.
 
-    With ``checkpoint`` (the default) the de-duplicated lines are written to
-    ``spark.checkpoint.dir`` once; without it the plan stays fully lazy.
+    With ``checkpoint`` (the default) the de-duplicated lines are stored once
+    under ``spark.checkpoint.dir``; without it the plan stays fully lazy.
     """
     df = with_reader_nulls(lines)
     df = df.withColumns({
@@ -55,9 +57,18 @@ def clean_orders(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD,
     df = c.standardise_category(df, "category")
     df = c.parse_delivery_days(df, "delivery_days")
     df = drop_error_groups(df, bulk_threshold)
+    stored = df
     if checkpoint:
-        df = df.checkpoint(eager=True)
-    df = correct_decimal_shift(df, "original_price_inr", "product_id", "corrected_price")
+        stored = materialize(df, "deduplicated-lines")
+        df = spread_if_narrow(stored)
+    # Statistics read the narrow columns they need straight from the stored lines.
+    stats = {
+        "delivery_days": mean_row(stored, "delivery_days"),
+        "customer_age_group": mode_row(stored, "customer_age_group"),
+        "customer_rating": median_row(stored, "customer_rating"),
+    }
+    df = correct_decimal_shift(df, "original_price_inr", "product_id", "corrected_price",
+                               medians_from=stored)
     df = c.standardise_payment(df, "payment_method")
     df = df.withColumns({
         "delivery_charges": F.coalesce(read_number(strip(F.col("delivery_charges"))), F.lit(0.0)),
@@ -67,8 +78,7 @@ def clean_orders(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD,
         "order_year": F.col("order_year").try_cast("int"),
         "order_month": F.col("order_month").try_cast("int"),
     })
-    df = fill_with_mean(df, "delivery_days")
-    df = fill_with_mode(df, "customer_age_group")
-    df = fill_with_median(df, "customer_rating")
+    for column, stat in stats.items():
+        df = fill(df, column, stat)
     df = df.withColumn("order_date", c.parse_order_date("order_date"))
     return df.select(*LANDING_TEXT_COLUMNS, "corrected_price", *LANDING_LINEAGE_COLUMNS)

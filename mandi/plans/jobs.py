@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mandi.operators import warehouse as wh
 from mandi.operators.landing import FILE_ORDER
 from mandi.operators.pipeline import clean_orders
-from mandi.session import run_folder
+from mandi.session import materialize, run_folder
 from mandi.sources.tables import Tables
 
 CLEAN_TABLE = "txn_clean"
@@ -73,7 +73,7 @@ def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     rows, type_rejects = wh.typed_fact_rows(orders)
     fresh = wh.new_fact_rows(rows, t.fact, FILE_ORDER)
-    checked = wh.fact_violations(fresh, calendar, customers, products).checkpoint(eager=True)
+    checked = materialize(wh.fact_violations(fresh, calendar, customers, products), "checked-facts")
     accepted = checked.where(F.size("reasons") == 0).select(*wh.FACT_COLUMNS)
     refused = checked.where(F.size("reasons") > 0).select(
         "transaction_id", F.explode("reasons").alias("reason"))
@@ -88,7 +88,7 @@ def validate_fact_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     input rows. Returns the row counts of input and both outputs."""
     out_dir = (out_dir or run_folder(spark, "validate_fact")).rstrip("/")
     t = Tables(spark, data_dir)
-    checked = wh.fact_violations(t.fact, t.calendar, t.customers, t.products).checkpoint(eager=True)
+    checked = materialize(wh.fact_violations(t.fact, t.calendar, t.customers, t.products), "checked-facts")
     write_table(checked.where(F.size("reasons") == 0).drop("reasons"), f"{out_dir}/txn_fact_valid")
     write_table(checked.where(F.size("reasons") > 0), f"{out_dir}/txn_fact_rejects")
     return _counts(spark, {"txn_fact_valid": f"{out_dir}/txn_fact_valid",

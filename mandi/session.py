@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -25,3 +25,30 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder name under the shared folder for one run of ``job``."""
     return f"{shared_folder(spark)}/mandi-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Store ``df`` as a Parquet table in a new folder under the shared
+    checkpoint folder and return the stored table.
+
+    This cuts the lineage like ``checkpoint()``, but runs the plan once
+    (an eager RDD checkpoint computes it twice unless cached) and stores
+    columnar files that later scans can prune. A lost executor re-reads
+    the files instead of replaying the plan.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over all cores when the scan produced fewer
+    partitions than there are cores.
+
+    A Parquet file is split by row groups, so a small file with few row
+    groups (or a small stored result) can leave most cores idle during
+    per-row work. On large inputs the scan already has many more splits
+    than cores and this is a no-op (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

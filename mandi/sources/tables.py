@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mandi.session import spread_if_narrow
+
 LANDING = "txn_raw"
 CATALOG_FEED = "catalog_feed"
 PRODUCTS = "product_dim"
@@ -32,19 +34,6 @@ LANDING_TEXT_COLUMNS = (
 LANDING_LINEAGE_COLUMNS = ("src_file", "src_row", "ingest_ts")
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over all cores when the scan produced fewer
-    partitions than there are cores.
-
-    A Parquet file is split by row groups, so a small file with few row
-    groups can leave most cores idle during per-line parsing. On large
-    inputs the scan already has many more splits than cores and this is a
-    no-op (no extra shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

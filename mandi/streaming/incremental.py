@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from mandi.operators import warehouse as wh
 from mandi.operators.landing import FILE_ORDER
 from mandi.operators.pipeline import clean_orders
-from mandi.session import run_folder
+from mandi.session import materialize, run_folder
 from mandi.sources.tables import LANDING, Tables, table_path
 
 ADDED_TABLES = ("time_dim", "customer_dim", "txn_fact", "fact_rejects")
@@ -37,7 +37,7 @@ def apply_batch(batch: DataFrame, base: Tables, out_dir: str) -> None:
     """Clean one batch of landing lines and append what the warehouse lacks."""
     spark = batch.sparkSession
     added = {name: f"{out_dir}/{name}_added" for name in ADDED_TABLES}
-    orders = clean_orders(batch).checkpoint(eager=True)
+    orders = materialize(clean_orders(batch), "batch-orders")
 
     calendar = base.calendar.select(*wh.CALENDAR_COLUMNS)
     calendar = calendar.unionByName(_stored_or_empty(spark, added["time_dim"], calendar))
@@ -53,7 +53,7 @@ def apply_batch(batch: DataFrame, base: Tables, out_dir: str) -> None:
     fresh = wh.new_fact_rows(rows, fact, FILE_ORDER)
     calendar = calendar.unionByName(_stored_or_empty(spark, added["time_dim"], calendar))
     customers = customers.unionByName(_stored_or_empty(spark, added["customer_dim"], customers))
-    checked = wh.fact_violations(fresh, calendar, customers, base.products).checkpoint(eager=True)
+    checked = materialize(wh.fact_violations(fresh, calendar, customers, base.products), "batch-checked")
     (checked.where(F.size("reasons") > 0)
      .select("transaction_id", F.explode("reasons").alias("reason"))
      .unionByName(type_rejects)
