@@ -1,4 +1,11 @@
-"""Inventory dashboard: product ranking, demand, monthly series, rating vs sales."""
+"""Inventory dashboard: product ranking, demand, monthly series, rating vs sales.
+
+Every query takes an optional ``category``: when given, only lines of
+products in that category count (the dashboard's category filter; ``None``
+means all categories). The filter sits on the product table, so Catalyst
+pushes it into the product scan and the fact join only keeps matching
+products.
+"""
 
 from __future__ import annotations
 
@@ -12,38 +19,48 @@ from mandi.plans.marts import product_mart
 from mandi.sources.tables import Tables
 
 
-def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def _mart(spark: SparkSession, data_dir: str, category: str | None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    mart = product_mart(t)
+    return mart if category is None else mart.where(F.col("category") == F.lit(category))
+
+
+def top_products(spark: SparkSession, data_dir: str, k: int = 10,
+                 category: str | None = None) -> DataFrame:
     """The ``k`` products with the highest revenue."""
-    revenue = product_mart(Tables(spark, data_dir)).groupBy("product_id", "product_name").agg(
+    revenue = _mart(spark, data_dir, category).groupBy("product_id", "product_name").agg(
         total("corrected_price").alias("revenue"))
     return ranked_top(revenue, k, [F.desc("revenue"), F.asc("product_id")],
                       ["product_id", "product_name", "revenue"])
 
 
-def revenue_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_subcategory(spark: SparkSession, data_dir: str,
+                           category: str | None = None) -> DataFrame:
     """Revenue per product subcategory."""
     return (
-        product_mart(Tables(spark, data_dir))
+        _mart(spark, data_dir, category)
         .where(F.col("subcategory").isNotNull())
         .groupBy("subcategory")
         .agg(total("corrected_price").alias("revenue"))
     )
 
 
-def _sales_counts(t: Tables, counted: F.Column) -> DataFrame:
-    return product_mart(t).groupBy("product_id", "product_name").agg(counted.alias("sales_count"))
+def _sales_counts(mart: DataFrame, counted: F.Column) -> DataFrame:
+    return mart.groupBy("product_id", "product_name").agg(counted.alias("sales_count"))
 
 
-def product_demand(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def product_demand(spark: SparkSession, data_dir: str, k: int = 10,
+                   category: str | None = None) -> DataFrame:
     """The ``k`` products sold most often (number of transactions)."""
-    counts = _sales_counts(Tables(spark, data_dir), F.count("transaction_id"))
+    counts = _sales_counts(_mart(spark, data_dir, category), F.count("transaction_id"))
     return ranked_top(counts, k, [F.desc("sales_count"), F.asc("product_id")],
                       ["product_id", "product_name", "sales_count"])
 
 
-def turnover_score(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def turnover_score(spark: SparkSession, data_dir: str, k: int = 10,
+                   category: str | None = None) -> DataFrame:
     """Top ``k`` products by sales count, scored against the best seller."""
-    counts = _sales_counts(Tables(spark, data_dir), F.count(F.lit(1)))
+    counts = _sales_counts(_mart(spark, data_dir, category), F.count(F.lit(1)))
     best = counts.agg(F.max("sales_count").alias("best"))
     scored = attach_row(counts, best).withColumn(
         "turnover_score", F.col("sales_count") / F.col("best").cast("double"))
@@ -51,10 +68,10 @@ def turnover_score(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
                       ["product_id", "product_name", "sales_count", "turnover_score"])
 
 
-def monthly_series(t: Tables) -> DataFrame:
+def monthly_series(mart: DataFrame) -> DataFrame:
     """Revenue per (year, month) with sales, with the month's first day."""
     return (
-        product_mart(t)
+        mart
         .groupBy("year", "month")
         .agg(total("corrected_price").alias("revenue"))
         .withColumn("month_start", F.make_date("year", "month", F.lit(1)))
@@ -62,39 +79,43 @@ def monthly_series(t: Tables) -> DataFrame:
     )
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, data_dir: str,
+                    category: str | None = None) -> DataFrame:
     """Revenue per calendar month, as a time series in month order."""
-    return monthly_series(Tables(spark, data_dir)).orderBy("year", "month")
+    return monthly_series(_mart(spark, data_dir, category)).orderBy("year", "month")
 
 
-def moving_average_3m(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_average_3m(spark: SparkSession, data_dir: str,
+                      category: str | None = None) -> DataFrame:
     """Monthly revenue with the trailing mean of the last three present months.
 
     The window runs over the monthly series (one row per month with sales),
     which is bounded by the calendar, so a single ordered window is fine.
     """
-    series = monthly_series(Tables(spark, data_dir))
+    series = monthly_series(_mart(spark, data_dir, category))
     last3 = Window.orderBy("year", "month").rowsBetween(-2, Window.currentRow)
     forecast = F.when(F.count("revenue").over(last3) == 3, F.avg("revenue").over(last3))
     return series.withColumn("forecast", forecast).orderBy("year", "month")
 
 
-def rating_per_product(t: Tables) -> DataFrame:
-    return product_mart(t).groupBy("product_id", "product_name").agg(
+def rating_per_product(mart: DataFrame) -> DataFrame:
+    return mart.groupBy("product_id", "product_name").agg(
         mean("customer_rating").alias("avg_rating"),
         F.count(F.lit(1)).alias("total_sales"),
     )
 
 
-def rating_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_vs_sales(spark: SparkSession, data_dir: str,
+                    category: str | None = None) -> DataFrame:
     """Average customer rating and number of sales per product."""
-    return rating_per_product(Tables(spark, data_dir))
+    return rating_per_product(_mart(spark, data_dir, category))
 
 
-def rating_sales_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_sales_corr(spark: SparkSession, data_dir: str,
+                      category: str | None = None) -> DataFrame:
     """Pearson correlation across products of average rating and sales count,
     rounded to 3 decimals; NULL for fewer than two products or no variance."""
-    per_product = rating_per_product(Tables(spark, data_dir)).where(F.col("avg_rating").isNotNull())
+    per_product = rating_per_product(_mart(spark, data_dir, category)).where(F.col("avg_rating").isNotNull())
     x, y = F.col("avg_rating"), F.col("total_sales").cast("double")
     stats = per_product.agg(
         F.count(F.lit(1)).alias("n"),
