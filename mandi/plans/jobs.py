@@ -43,7 +43,8 @@ def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(cleaned, f"{out_dir}/{CLEAN_TABLE}")
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   copy_fact: bool = True) -> DataFrame:
     """Build the next version of the star schema in foreign-key order:
     products (catalog merge), calendar, customers, then transactions.
 
@@ -51,11 +52,19 @@ def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     for its column type, ...) are written to ``fact_rejects`` with a reason
     instead of being loaded. Returns one row per written table with its
     row count.
+
+    With ``copy_fact`` (the default) the new version is self-contained: its
+    ``txn_fact`` holds the existing and the new transactions. The fact table
+    is by far the largest, so with ``copy_fact=False`` only the newly
+    accepted transactions are written, to ``txn_fact_added``; the new
+    version's fact table is then the existing one plus that folder (the same
+    layout as the incremental load), and no existing row is copied.
     """
     out_dir = (out_dir or run_folder(spark, "load_warehouse")).rstrip("/")
     t = Tables(spark, data_dir)
+    fact_table = "txn_fact" if copy_fact else "txn_fact_added"
     paths = {name: f"{out_dir}/{name}" for name in (
-        CLEAN_TABLE, "product_dim", "product_rejects", "time_dim", "customer_dim", "txn_fact",
+        CLEAN_TABLE, "product_dim", "product_rejects", "time_dim", "customer_dim", fact_table,
         "fact_rejects")}
 
     products, product_rejects = wh.merge_catalog(t.products, t.catalog_feed)
@@ -78,7 +87,10 @@ def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     refused = checked.where(F.size("reasons") > 0).select(
         "transaction_id", F.explode("reasons").alias("reason"))
     write_table(refused.unionByName(type_rejects), paths["fact_rejects"])
-    write_table(t.fact.select(*wh.FACT_COLUMNS).unionByName(accepted), paths["txn_fact"])
+    if copy_fact:
+        write_table(t.fact.select(*wh.FACT_COLUMNS).unionByName(accepted), paths["txn_fact"])
+    else:
+        write_table(accepted, paths["txn_fact_added"])
     return _counts(spark, paths)
 
 

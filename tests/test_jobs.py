@@ -32,6 +32,20 @@ def test_load_warehouse_keeps_existing_rows(spark, tiny_dir, scratch):
     assert counts["customer_dim"] >= t.customers.count()
 
 
+def test_load_warehouse_without_copy_adds_the_same_rows(spark, tiny_dir, scratch):
+    copied = f"{scratch}/copied"
+    jobs.load_warehouse(spark, tiny_dir, copied).collect()
+    counts = {r.table_name: r.row_count
+              for r in jobs.load_warehouse(spark, tiny_dir, f"{scratch}/added", copy_fact=False).collect()}
+    assert "txn_fact" not in counts
+    existing = Tables(spark, tiny_dir).fact
+    added = spark.read.parquet(f"{scratch}/added/txn_fact_added")
+    assert counts["txn_fact_added"] == added.count()
+    assert added.join(existing, "transaction_id", "left_semi").count() == 0
+    full = spark.read.parquet(f"{copied}/txn_fact")
+    assert sorted(existing.select(*full.columns).unionByName(added).collect()) == sorted(full.collect())
+
+
 def test_incremental_load_is_restartable(spark, tiny_dir, scratch):
     lines = spark.read.parquet(table_path(tiny_dir, LANDING))
     arrivals = [r.ingest_ts for r in lines.select("ingest_ts").orderBy("ingest_ts").collect()]
