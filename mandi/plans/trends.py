@@ -1,5 +1,6 @@
-"""Year-by-year views that complement the dashboards: category mix,
-repeat buyers, delivery by state and the festival uplift."""
+"""Views that complement the dashboards: category mix, repeat buyers,
+delivery by state, the festival uplift, customer cohorts and sales by
+discount band."""
 
 from __future__ import annotations
 
@@ -72,3 +73,81 @@ def festival_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
         day_mean(festive).alias("festival_avg"),
         day_mean(~festive).alias("regular_avg"),
     ).withColumn("uplift", F.try_divide("festival_avg", "regular_avg"))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer retention by first-purchase month.
+
+    A customer's cohort is the month of their first purchase. For every
+    cohort and every later month with purchases (``months_since`` = 0 for
+    the first month), the number of cohort customers who bought that month,
+    the cohort size and their share in percent.
+
+    Each customer contributes one row per active month (bounded by the
+    calendar), so the window that finds the first month holds a few hundred
+    rows per customer at most, however many lines a hot customer has.
+    """
+    t = Tables(spark, data_dir)
+    month_index = F.col("year") * 12 + F.col("month") - 1
+    active = (
+        with_calendar(t.fact, t.calendar).where(F.col("customer_id").isNotNull())
+        .select("customer_id", month_index.alias("m")).distinct()
+    )
+    first = F.min("m").over(Window.partitionBy("customer_id"))
+    cells = (
+        active.select(first.alias("cohort"), (F.col("m") - first).alias("since"))
+        .groupBy("cohort", "since").agg(F.count(F.lit(1)).alias("customers"))
+    )
+    size = F.max(F.when(F.col("since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return cells.select(
+        F.make_date((F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        F.col("since").cast("int").alias("months_since"),
+        "customers",
+        size.alias("cohort_size"),
+        (F.col("customers") * 100.0 / size).alias("retention_pct"),
+    )
+
+
+# Discount bands in percent: (label, lowest, highest), both ends included.
+DISCOUNT_BANDS = (("0", 0, 0), ("1-20", 0, 20), ("21-40", 20, 40), ("over 40", 40, None))
+
+
+def discount_band(discount: F.Column) -> tuple[F.Column, F.Column]:
+    """Band label and band number of a discount in percent: none (0),
+    above 0 up to 20, above 20 up to 40, above 40. NULL or negative
+    discounts get no band."""
+    label, order = F.lit(None).cast("string"), F.lit(None).cast("int")
+    for i, (name, low, high) in reversed(list(enumerate(DISCOUNT_BANDS))):
+        cond = (discount == low) if high == low else (discount > low)
+        if high is not None and high != low:
+            cond = cond & (discount <= high)
+        label = F.when(cond, F.lit(name)).otherwise(label)
+        order = F.when(cond, F.lit(i)).otherwise(order)
+    return label, order
+
+
+def discount_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and mean net price per (subcategory, discount band),
+    with the band's orders relative to the subcategory's undiscounted
+    orders (NULL when the subcategory has none) -- how demand responds to
+    deeper discounts."""
+    t = Tables(spark, data_dir)
+    label, order = discount_band(F.col("discount_percent").cast("double"))
+    cells = (
+        t.fact.join(t.products.select("product_id", "subcategory"), "product_id")
+        .where(F.col("subcategory").isNotNull())
+        .select("subcategory", label.alias("discount_band"), order.alias("band_order"), "corrected_price")
+        .where(F.col("discount_band").isNotNull())
+        .groupBy("subcategory", "band_order", "discount_band").agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("corrected_price").alias("exact"),
+            F.count("corrected_price").alias("priced"),
+        )
+    )
+    base = F.max(F.when(F.col("band_order") == 0, F.col("orders"))).over(Window.partitionBy("subcategory"))
+    return cells.select(
+        "subcategory", "discount_band", F.col("band_order").cast("int").alias("band_order"), "orders",
+        F.col("exact").cast("double").alias("revenue"),
+        F.try_divide(F.col("exact").cast("double"), F.col("priced")).alias("avg_net_price"),
+        F.try_divide(F.col("orders").cast("double"), base).alias("orders_vs_undiscounted"),
+    )
