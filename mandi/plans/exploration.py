@@ -272,8 +272,17 @@ def _list_value_cells(t: Tables) -> DataFrame:
     return kept.groupBy("subcategory", "brand").agg(F.sum("original_price_inr").alias("v"))
 
 
-def _dense(cells: DataFrame, subcategories: DataFrame, brands: DataFrame) -> DataFrame:
-    grid = subcategories.crossJoin(brands)
+def _dense(cells: DataFrame, brands: DataFrame) -> DataFrame:
+    """Every subcategory of ``cells`` next to every brand of ``brands``, with
+    the pair's listed-price total (0 when none).
+
+    The subcategories (bounded by the product dimension) are gathered into
+    one array row, broadcast and exploded next to each brand, as the year
+    grids are.
+    """
+    subcategories = cells.agg(F.array_sort(F.collect_set("subcategory")).alias("__subcategories"))
+    grid = attach_row(brands, subcategories, how="inner").select(
+        F.explode("__subcategories").alias("subcategory"), *brands.columns)
     return grid.join(cells, ["subcategory", "brand"], "left").withColumn(
         "list_value", F.coalesce(F.col("v").cast("double"), F.lit(0.0))).drop("v")
 
@@ -281,11 +290,10 @@ def _dense(cells: DataFrame, subcategories: DataFrame, brands: DataFrame) -> Dat
 def category_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed-price totals for every (subcategory, brand) pair (0 when none).
 
-    The grid is the output itself: |subcategories| x |brands| rows built from
-    the two distinct-value lists.
+    The grid is the output itself: |subcategories| x |brands| rows.
     """
     cells = _list_value_cells(Tables(spark, data_dir))
-    return _dense(cells, cells.select("subcategory").distinct(), cells.select("brand").distinct())
+    return _dense(cells, cells.select("brand").distinct())
 
 
 def category_brand_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -296,7 +304,7 @@ def category_brand_top10(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     top = ranked_top(brand_totals, k, [F.desc("brand_total"), F.asc("brand")],
                      ["brand"]).withColumnRenamed("rank", "brand_rank")
     # ``top`` holds at most k rows.
-    grid = _dense(cells, cells.select("subcategory").distinct(), F.broadcast(top.select("brand")))
+    grid = _dense(cells, top.select("brand"))
     return grid.join(F.broadcast(top), "brand").select("subcategory", "brand", "list_value", "brand_rank")
 
 
