@@ -83,20 +83,21 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     the first month), the number of cohort customers who bought that month,
     the cohort size and their share in percent.
 
-    Each customer contributes one row per active month (bounded by the
-    calendar), so the window that finds the first month holds a few hundred
-    rows per customer at most, however many lines a hot customer has.
+    Each customer's active months are gathered into one set (bounded by the
+    calendar, a few hundred entries at most) with partial aggregation, so a
+    hot customer with any number of lines costs one small set, and the
+    cohort is the set's minimum -- no window over the customers.
     """
     t = Tables(spark, data_dir)
     month_index = F.col("year") * 12 + F.col("month") - 1
-    active = (
+    months = (
         with_calendar(t.fact, t.calendar).where(F.col("customer_id").isNotNull())
-        .select("customer_id", month_index.alias("m")).distinct()
+        .groupBy("customer_id").agg(F.collect_set(month_index).alias("months"))
     )
-    first = F.min("m").over(Window.partitionBy("customer_id"))
     cells = (
-        active.select(first.alias("cohort"), (F.col("m") - first).alias("since"))
-        .groupBy("cohort", "since").agg(F.count(F.lit(1)).alias("customers"))
+        months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("m"))
+        .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("since"))
+        .agg(F.count(F.lit(1)).alias("customers"))
     )
     size = F.max(F.when(F.col("since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
     return cells.select(
