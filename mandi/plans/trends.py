@@ -1,6 +1,6 @@
 """Views that complement the dashboards: category mix, repeat buyers,
-delivery by state, the festival uplift, customer cohorts and sales by
-discount band."""
+delivery by state, the festival uplift, customer cohorts, sales by
+discount band, per-category monthly trends and returns by subcategory."""
 
 from __future__ import annotations
 
@@ -152,3 +152,40 @@ def discount_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.col("exact").cast("double"), F.col("priced")).alias("avg_net_price"),
         F.try_divide(F.col("orders").cast("double"), base).alias("orders_vs_undiscounted"),
     )
+
+
+def category_moving_average_3m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per product category with the trailing mean of that
+    category's last three months with sales (NULL until three exist).
+
+    The window is partitioned by category and runs over the monthly cells,
+    at most (categories x calendar months) rows, never over the sales.
+    """
+    cells = (
+        product_mart(Tables(spark, data_dir)).where(F.col("category").isNotNull())
+        .groupBy("category", "year", "month").agg(total("corrected_price").alias("revenue"))
+    )
+    last3 = Window.partitionBy("category").orderBy("year", "month").rowsBetween(-2, Window.currentRow)
+    forecast = F.when(F.count("revenue").over(last3) == 3, F.avg("revenue").over(last3))
+    return cells.select(
+        "category", "year", "month", F.make_date("year", "month", F.lit(1)).alias("month_start"),
+        "revenue", forecast.alias("forecast"),
+    )
+
+
+def returns_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product subcategory: orders, returned orders, return rate (%,
+    2 decimals) and the revenue of the returned orders (0 when none)."""
+    t = Tables(spark, data_dir)
+    n = F.count(F.lit(1))
+    returned = F.col("return_status") == "Returned"
+    return (
+        t.fact.join(t.products.select("product_id", "subcategory"), "product_id")
+        .where(F.col("subcategory").isNotNull())
+        .groupBy("subcategory").agg(
+            n.alias("orders"),
+            F.sum(returned_flag("return_status")).cast("bigint").alias("returned_orders"),
+            F.round(F.sum(returned_flag("return_status")) * 100.0 / n, 2).alias("return_rate_pct"),
+            F.coalesce(total(F.when(returned, F.col("corrected_price"))), F.lit(0.0)).alias("returned_revenue"),
+        )
+    )
