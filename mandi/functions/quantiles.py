@@ -10,7 +10,9 @@ one task. Here the work is split instead:
 3. while some target's range still holds more than ``exact_rows`` distinct
    values, count the range in ``bins`` equal-width buckets (a grouped
    aggregate, at most ``bins`` rows per target) and narrow the range to the
-   bucket holding the rank;
+   bucket holding the rank. The number of stored pairs, observed while they
+   are written, bounds every group's distinct values, so when it is within
+   ``exact_rows`` no size check runs at all;
 4. finish with a running count over the at most ``exact_rows`` distinct
    values left per target.
 
@@ -21,7 +23,7 @@ mean of the two middle values).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from mandi.session import materialize
@@ -46,8 +48,10 @@ def grouped_quantiles(
     v = F.col(value).cast("double")
     # The pairs feed the size check, the group statistics and the final pick:
     # store them once so the input is scanned and aggregated a single time.
+    stored = Observation("quantile-pairs")
     pairs = materialize(
-        src.where(v.isNotNull()).groupBy(*group_keys, v.alias("v")).agg(F.count(F.lit(1)).alias("c")),
+        src.where(v.isNotNull()).groupBy(*group_keys, v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
+        .observe(stored, F.count(F.lit(1)).alias("rows")),
         "quantile-pairs")
     stats = pairs.groupBy(*group_keys).agg(
         F.sum("c").alias("n"),
@@ -71,10 +75,10 @@ def grouped_quantiles(
     )
     target_keys = [*group_keys, "pi", "side"]
 
-    widest = targets.agg(F.max("d")).first()[0]
-    if widest is not None and widest > exact_rows:
+    if stored.get["rows"] > exact_rows:
+        widest = targets.agg(F.max("d")).first()[0]
         # Large groups: narrow each target's range by bucket counts.
-        while widest > exact_rows:
+        while widest is not None and widest > exact_rows:
             targets = materialize(_narrow(pairs, targets, group_keys, target_keys, bins), "quantile-targets")
             widest = targets.agg(F.max("d")).first()[0]
 
