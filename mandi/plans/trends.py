@@ -1,6 +1,7 @@
 """Views that complement the dashboards: category mix, repeat buyers,
 delivery by state, the festival uplift, customer cohorts, sales by
-discount band, per-category monthly trends and returns by subcategory."""
+discount band, per-category monthly trends, returns by subcategory,
+quarterly growth and sales by day of week."""
 
 from __future__ import annotations
 
@@ -189,3 +190,35 @@ def returns_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(total(F.when(returned, F.col("corrected_price"))), F.lit(0.0)).alias("returned_revenue"),
         )
     )
+
+
+def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per calendar quarter, with the revenue of the
+    preceding calendar quarter and the growth against it in percent (NULL
+    when that quarter had no sales or zero revenue).
+
+    The previous value is a lag over the quarterly cells (a few per year),
+    kept only when it belongs to the directly preceding quarter.
+    """
+    t = Tables(spark, data_dir)
+    cells = with_calendar(t.fact, t.calendar).groupBy("year", "quarter").agg(
+        F.count(F.lit(1)).alias("orders"), total("corrected_price").alias("revenue"))
+    index = F.col("year") * 4 + F.col("quarter")
+    order = Window.orderBy(index)
+    previous = F.when(F.lag(index).over(order) == index - 1, F.lag("revenue").over(order))
+    return cells.select("year", "quarter", "orders", "revenue", previous.alias("prev_revenue")).withColumn(
+        "growth_pct",
+        F.try_divide((F.col("revenue") - F.col("prev_revenue")) * 100.0,
+                     F.when(F.col("prev_revenue") != 0, F.col("prev_revenue"))),
+    )
+
+
+def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the week (Monday = 1): orders, revenue and mean order
+    value of the priced orders, with the weekend flag of that day."""
+    t = Tables(spark, data_dir)
+    return with_calendar(t.fact, t.calendar).groupBy("day_of_week", "day_name", "is_weekend").agg(
+        F.count(F.lit(1)).alias("orders"),
+        total("corrected_price").alias("revenue"),
+        mean("corrected_price").alias("avg_order_value"),
+    )
