@@ -3,7 +3,9 @@
 Jobs read the six tables of ``data_dir`` and write their results to
 ``out_dir`` (by default a new run folder under ``spark.checkpoint.dir``);
 the inputs are never modified. Each job returns the written tables as
-DataFrames read back from storage, so callers see exactly what was stored.
+DataFrames read back from storage, so callers see exactly what was stored,
+and the intermediate tables a job stored along the way are removed when it
+ends.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from mandi.operators import warehouse as wh
 from mandi.operators.landing import FILE_ORDER
 from mandi.operators.pipeline import clean_orders
-from mandi.session import materialize, run_folder
+from mandi.session import intermediate_tables, materialize, run_folder
 from mandi.sources.tables import Tables
 
 CLEAN_TABLE = "txn_clean"
@@ -39,8 +41,8 @@ def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Clean the landing lines and store the cleaned order table
     (``<out_dir>/txn_clean``); returns the stored table."""
     out_dir = out_dir or run_folder(spark, "clean_transactions")
-    cleaned = clean_orders(Tables(spark, data_dir).landing)
-    return write_table(cleaned, f"{out_dir}/{CLEAN_TABLE}")
+    with intermediate_tables(spark):
+        return write_table(clean_orders(Tables(spark, data_dir).landing), f"{out_dir}/{CLEAN_TABLE}")
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -67,30 +69,31 @@ def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         CLEAN_TABLE, "product_dim", "product_rejects", "time_dim", "customer_dim", fact_table,
         "fact_rejects")}
 
-    products, product_rejects = wh.merge_catalog(t.products, t.catalog_feed)
-    products = write_table(products, paths["product_dim"])
-    write_table(product_rejects, paths["product_rejects"])
-
-    # Three loads read the cleaned orders: store them once.
-    orders = write_table(clean_orders(t.landing), paths[CLEAN_TABLE])
-    calendar = write_table(
-        t.calendar.select(*wh.CALENDAR_COLUMNS).unionByName(wh.new_calendar_rows(orders, t.calendar, FILE_ORDER)),
-        paths["time_dim"])
-    customers = write_table(
-        t.customers.select(*wh.CUSTOMER_COLUMNS).unionByName(wh.new_customer_rows(orders, t.customers, FILE_ORDER)),
-        paths["customer_dim"])
-
-    rows, type_rejects = wh.typed_fact_rows(orders)
-    fresh = wh.new_fact_rows(rows, t.fact, FILE_ORDER)
-    checked = materialize(wh.fact_violations(fresh, calendar, customers, products), "checked-facts")
-    accepted = checked.where(F.size("reasons") == 0).select(*wh.FACT_COLUMNS)
-    refused = checked.where(F.size("reasons") > 0).select(
-        "transaction_id", F.explode("reasons").alias("reason"))
-    write_table(refused.unionByName(type_rejects), paths["fact_rejects"])
-    if copy_fact:
-        write_table(t.fact.select(*wh.FACT_COLUMNS).unionByName(accepted), paths["txn_fact"])
-    else:
-        write_table(accepted, paths["txn_fact_added"])
+    with intermediate_tables(spark):
+        products, product_rejects = wh.merge_catalog(t.products, t.catalog_feed)
+        products = write_table(products, paths["product_dim"])
+        write_table(product_rejects, paths["product_rejects"])
+
+        # Three loads read the cleaned orders: store them once.
+        orders = write_table(clean_orders(t.landing), paths[CLEAN_TABLE])
+        calendar = write_table(
+            t.calendar.select(*wh.CALENDAR_COLUMNS).unionByName(wh.new_calendar_rows(orders, t.calendar, FILE_ORDER)),
+            paths["time_dim"])
+        customers = write_table(
+            t.customers.select(*wh.CUSTOMER_COLUMNS).unionByName(wh.new_customer_rows(orders, t.customers, FILE_ORDER)),
+            paths["customer_dim"])
+
+        rows, type_rejects = wh.typed_fact_rows(orders)
+        fresh = wh.new_fact_rows(rows, t.fact, FILE_ORDER)
+        checked = materialize(wh.fact_violations(fresh, calendar, customers, products), "checked-facts")
+        accepted = checked.where(F.size("reasons") == 0).select(*wh.FACT_COLUMNS)
+        refused = checked.where(F.size("reasons") > 0).select(
+            "transaction_id", F.explode("reasons").alias("reason"))
+        write_table(refused.unionByName(type_rejects), paths["fact_rejects"])
+        if copy_fact:
+            write_table(t.fact.select(*wh.FACT_COLUMNS).unionByName(accepted), paths["txn_fact"])
+        else:
+            write_table(accepted, paths["txn_fact_added"])
     return _counts(spark, paths)
 
 
@@ -100,9 +103,10 @@ def validate_fact_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     input rows. Returns the row counts of input and both outputs."""
     out_dir = (out_dir or run_folder(spark, "validate_fact")).rstrip("/")
     t = Tables(spark, data_dir)
-    checked = materialize(wh.fact_violations(t.fact, t.calendar, t.customers, t.products), "checked-facts")
-    write_table(checked.where(F.size("reasons") == 0).drop("reasons"), f"{out_dir}/txn_fact_valid")
-    write_table(checked.where(F.size("reasons") > 0), f"{out_dir}/txn_fact_rejects")
+    with intermediate_tables(spark):
+        checked = materialize(wh.fact_violations(t.fact, t.calendar, t.customers, t.products), "checked-facts")
+        write_table(checked.where(F.size("reasons") == 0).drop("reasons"), f"{out_dir}/txn_fact_valid")
+        write_table(checked.where(F.size("reasons") > 0), f"{out_dir}/txn_fact_rejects")
     return _counts(spark, {"txn_fact_valid": f"{out_dir}/txn_fact_valid",
                            "txn_fact_rejects": f"{out_dir}/txn_fact_rejects"})
 

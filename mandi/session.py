@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Folders stored by ``materialize`` inside the innermost open
+# ``intermediate_tables`` block of this thread (None outside any block).
+_STORED: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("stored_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
@@ -38,9 +45,34 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
+    stored = _STORED.get()
+    if stored is not None:
+        stored.append(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextlib.contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, every table ``materialize`` stored in it.
+
+    For jobs that write their results elsewhere before the block ends: their
+    intermediate tables (as large as the input for the de-duplicated lines)
+    are then no longer read by anything, and would otherwise pile up in the
+    shared folder with every run. Only folders made inside the block are
+    removed.
+    """
+    stored: list[str] = []
+    token = _STORED.set(stored)
+    try:
+        yield
+    finally:
+        _STORED.reset(token)
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in stored:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+
+
 def spread_if_narrow(df: DataFrame) -> DataFrame:
     """Spread rows round-robin over all cores when the scan produced fewer
     partitions than there are cores.

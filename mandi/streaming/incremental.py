@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from mandi.operators import warehouse as wh
 from mandi.operators.landing import FILE_ORDER
 from mandi.operators.pipeline import clean_orders
-from mandi.session import materialize, run_folder
+from mandi.session import intermediate_tables, materialize, run_folder
 from mandi.sources.tables import LANDING, Tables, table_path
 
 ADDED_TABLES = ("time_dim", "customer_dim", "txn_fact", "fact_rejects")
@@ -34,32 +34,34 @@ def _stored_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFra
 
 
 def apply_batch(batch: DataFrame, base: Tables, out_dir: str) -> None:
-    """Clean one batch of landing lines and append what the warehouse lacks."""
+    """Clean one batch of landing lines and append what the warehouse lacks;
+    the batch's intermediate tables are removed once its rows are appended."""
     spark = batch.sparkSession
     added = {name: f"{out_dir}/{name}_added" for name in ADDED_TABLES}
-    orders = materialize(clean_orders(batch), "batch-orders")
-
-    calendar = base.calendar.select(*wh.CALENDAR_COLUMNS)
-    calendar = calendar.unionByName(_stored_or_empty(spark, added["time_dim"], calendar))
-    wh.new_calendar_rows(orders, calendar, FILE_ORDER).write.mode("append").parquet(added["time_dim"])
-
-    customers = base.customers.select(*wh.CUSTOMER_COLUMNS)
-    customers = customers.unionByName(_stored_or_empty(spark, added["customer_dim"], customers))
-    wh.new_customer_rows(orders, customers, FILE_ORDER).write.mode("append").parquet(added["customer_dim"])
-
-    fact = base.fact.select(*wh.FACT_COLUMNS)
-    fact = fact.unionByName(_stored_or_empty(spark, added["txn_fact"], fact))
-    rows, type_rejects = wh.typed_fact_rows(orders)
-    fresh = wh.new_fact_rows(rows, fact, FILE_ORDER)
-    calendar = calendar.unionByName(_stored_or_empty(spark, added["time_dim"], calendar))
-    customers = customers.unionByName(_stored_or_empty(spark, added["customer_dim"], customers))
-    checked = materialize(wh.fact_violations(fresh, calendar, customers, base.products), "batch-checked")
-    (checked.where(F.size("reasons") > 0)
-     .select("transaction_id", F.explode("reasons").alias("reason"))
-     .unionByName(type_rejects)
-     .write.mode("append").parquet(added["fact_rejects"]))
-    (checked.where(F.size("reasons") == 0).select(*wh.FACT_COLUMNS)
-     .write.mode("append").parquet(added["txn_fact"]))
+    with intermediate_tables(spark):
+        orders = materialize(clean_orders(batch), "batch-orders")
+
+        calendar = base.calendar.select(*wh.CALENDAR_COLUMNS)
+        calendar = calendar.unionByName(_stored_or_empty(spark, added["time_dim"], calendar))
+        wh.new_calendar_rows(orders, calendar, FILE_ORDER).write.mode("append").parquet(added["time_dim"])
+
+        customers = base.customers.select(*wh.CUSTOMER_COLUMNS)
+        customers = customers.unionByName(_stored_or_empty(spark, added["customer_dim"], customers))
+        wh.new_customer_rows(orders, customers, FILE_ORDER).write.mode("append").parquet(added["customer_dim"])
+
+        fact = base.fact.select(*wh.FACT_COLUMNS)
+        fact = fact.unionByName(_stored_or_empty(spark, added["txn_fact"], fact))
+        rows, type_rejects = wh.typed_fact_rows(orders)
+        fresh = wh.new_fact_rows(rows, fact, FILE_ORDER)
+        calendar = calendar.unionByName(_stored_or_empty(spark, added["time_dim"], calendar))
+        customers = customers.unionByName(_stored_or_empty(spark, added["customer_dim"], customers))
+        checked = materialize(wh.fact_violations(fresh, calendar, customers, base.products), "batch-checked")
+        (checked.where(F.size("reasons") > 0)
+         .select("transaction_id", F.explode("reasons").alias("reason"))
+         .unionByName(type_rejects)
+         .write.mode("append").parquet(added["fact_rejects"]))
+        (checked.where(F.size("reasons") == 0).select(*wh.FACT_COLUMNS)
+         .write.mode("append").parquet(added["txn_fact"]))
 
 
 def incremental_load(

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import functions as F
 
 from mandi.operators.duplicates import drop_error_groups
 from mandi.plans import jobs
+from mandi.session import shared_folder
 from mandi.sources.tables import LANDING, Tables, table_path
 from mandi.streaming.incremental import incremental_load
 
@@ -67,3 +71,16 @@ def test_incremental_load_is_restartable(spark, tiny_dir, scratch):
     fact = Tables(spark, tiny_dir).fact.select("transaction_id").unionByName(
         spark.read.parquet(f"{out}/txn_fact_added").select("transaction_id"))
     assert fact.count() == fact.distinct().count()
+
+
+def run_folders(spark) -> set[str]:
+    root = os.path.join(urlparse(shared_folder(spark)).path, "mandi-runs")
+    return set(os.listdir(root)) if os.path.isdir(root) else set()
+
+
+def test_jobs_remove_their_intermediate_tables(spark, tiny_dir, scratch):
+    before = run_folders(spark)
+    jobs.clean_transactions(spark, tiny_dir, f"{scratch}/clean").count()
+    jobs.load_warehouse(spark, tiny_dir, f"{scratch}/load").collect()
+    assert run_folders(spark) == before
+    assert spark.read.parquet(f"{scratch}/clean/txn_clean").count() > 0
