@@ -1,7 +1,8 @@
 """Views that complement the dashboards: category mix, repeat buyers,
 delivery by state, the festival uplift, customer cohorts, sales by
 discount band, per-category monthly trends, returns by subcategory,
-quarterly growth and sales by day of week."""
+quarterly growth, sales by day of week and brand shares within
+subcategories."""
 
 from __future__ import annotations
 
@@ -222,3 +223,28 @@ def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         total("corrected_price").alias("revenue"),
         mean("corrected_price").alias("avg_order_value"),
     )
+
+
+def brand_share_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each brand within its product subcategory, its share of the
+    subcategory's revenue in percent and its rank there (1 = highest revenue,
+    ties by brand name).
+
+    The windows run over the (subcategory, brand) cells, bounded by the
+    catalog, not over the sales.
+    """
+    t = Tables(spark, data_dir)
+    cells = (
+        t.fact.join(t.products.select("product_id", "subcategory", "brand"), "product_id")
+        .where(F.col("subcategory").isNotNull() & F.col("brand").isNotNull())
+        .groupBy("subcategory", "brand").agg(F.sum("corrected_price").alias("exact"))
+    )
+    within = Window.partitionBy("subcategory")
+    subcategory_total = F.sum("exact").over(within).cast("double")
+    rank = F.row_number().over(within.orderBy(F.desc("exact"), F.asc("brand")))
+    return cells.select(
+        "subcategory", "brand", F.col("exact").cast("double").alias("revenue"),
+        F.try_divide(F.col("exact").cast("double") * 100.0,
+                     F.when(subcategory_total != 0, subcategory_total)).alias("share_pct"),
+        rank.alias("brand_rank"),
+    )
