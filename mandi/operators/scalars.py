@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-_KEY = "__scalar_key"
 
 
 def attach_row(df: DataFrame, row: DataFrame, how: str = "left") -> DataFrame:
     """Add the columns of ``row`` (a frame of at most one row, such as a
     global aggregate) to every row of ``df``.
 
-    ``row`` is broadcast, which its one-row bound makes safe; ``df`` is not
-    moved. With ``how='inner'`` an empty ``row`` gives an empty result, with
-    ``'left'`` NULL columns.
+    Each column becomes a scalar subquery: Spark computes the single row
+    once (subqueries over the same frame are merged into one) and inlines
+    its values into the plan, so ``df`` is neither joined nor moved. With
+    ``how='inner'`` an empty ``row`` gives an empty result (an EXISTS
+    filter), with ``'left'`` NULL columns. A ``row`` holding more than one
+    row is an error.
     """
-    keyed = F.broadcast(row.withColumn(_KEY, F.lit(0)))
-    return df.withColumn(_KEY, F.lit(0)).join(keyed, _KEY, how).drop(_KEY)
+    out = df.withColumns({name: row.select(name).scalar() for name in row.columns})
+    return out.where(row.exists()) if how == "inner" else out
