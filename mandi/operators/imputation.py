@@ -1,8 +1,8 @@
 """Filling missing values with constants or table-wide statistics.
 
 Each statistic (mean, mode, median) is a frame of at most one row, column
-``__stat``; ``fill`` attaches it to every row as a broadcast of that single
-row. Statistics can be taken from another frame than the one being filled,
+``__stat``; ``fill`` attaches it to every row as a scalar subquery, computed
+once. Statistics can be taken from another frame than the one being filled,
 for example a narrow stored copy of the same rows.
 """
 

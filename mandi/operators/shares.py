@@ -12,8 +12,8 @@ from mandi.operators.scalars import attach_row
 def with_share(df: DataFrame, value: str, name: str, decimals: int | None = None) -> DataFrame:
     """Add ``name`` = 100 * value / sum(value) over all rows of ``df``.
 
-    The grand total is a one-row aggregate joined back as a broadcast, so the
-    rows of ``df`` stay where they are.
+    The grand total is a one-row aggregate attached as a scalar subquery, so
+    the rows of ``df`` stay where they are.
     """
     whole = df.agg(F.sum(value).alias("__whole"))
     pct = share_pct(F.col(value), F.col("__whole"))
