@@ -78,3 +78,19 @@ def test_top_k_ties_by_id(spark, scratch):
     rows = [fact_row(f"T{i}", D(2022, 1, 1), prod=p) for i, p in enumerate(["P3", "P1", "P2"])]
     out = inventory.top_products(spark, write_warehouse(spark, scratch, rows, products=products)).collect()
     assert [(r["rank"], r.product_id) for r in out] == [(1, "P1"), (2, "P2"), (3, "P3")]
+
+
+def executed_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("query", [inventory.top_products, inventory.product_demand, executive.top_categories])
+def test_top_k_is_a_distributed_take_ordered(spark, small_dir, query):
+    assert "TakeOrderedAndProject" in executed_plan(query(spark, small_dir))
+
+
+def test_calendar_is_broadcast_and_year_filter_reaches_its_scan(spark, small_dir):
+    plan = executed_plan(executive.exec_summary(spark, small_dir, as_of_year=2024))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    calendar_scan = [line for line in plan.splitlines() if "FileScan" in line and "time_dim" in line]
+    assert calendar_scan and "In(year, [2023,2024])" in calendar_scan[0]
