@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mandi.functions.histogram import equal_width_histogram
 from mandi.functions.quantiles import grouped_quantiles
-from mandi.operators import duplicates, imputation, outliers
+from mandi.operators import duplicates, imputation, outliers, scalars
 
 LINE_SCHEMA = "src_row bigint, transaction_id string, customer_id string, product_id string, " \
               "order_date string, final_amount_inr string"
@@ -102,3 +102,15 @@ def test_histogram_law_and_last_bin(spark):
     counts = {r.bin: r["count"] for r in single.collect()}
     assert counts[10] == 2 and sum(counts.values()) == 2
     assert equal_width_histogram(spark.createDataFrame([(None,)], "x double"), "x", 5).count() == 0
+
+
+def test_attach_row_values_empty_rows_and_more_than_one_row(spark):
+    attach_row = scalars.attach_row
+    df = spark.createDataFrame([(1,), (2,), (3,)], "x int")
+    stats = df.agg(F.sum("x").alias("s"), F.max("x").alias("m"))
+    assert [tuple(r) for r in attach_row(df, stats).orderBy("x").collect()] == [(1, 6, 3), (2, 6, 3), (3, 6, 3)]
+    empty = df.where("x > 9").select(F.col("x").alias("v"))
+    assert [r.v for r in attach_row(df, empty).collect()] == [None, None, None]
+    assert attach_row(df, empty, how="inner").count() == 0
+    with pytest.raises(Exception):
+        attach_row(df, df.select(F.col("x").alias("v"))).collect()
