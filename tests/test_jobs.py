@@ -51,6 +51,7 @@ def test_load_warehouse_without_copy_adds_the_same_rows(spark, tiny_dir, scratch
 
 
 def test_incremental_load_is_restartable(spark, tiny_dir, scratch):
+    stored_before = run_folders(spark)
     lines = spark.read.parquet(table_path(tiny_dir, LANDING))
     arrivals = [r.ingest_ts for r in lines.select("ingest_ts").orderBy("ingest_ts").collect()]
     cutoff = arrivals[len(arrivals) // 2]
@@ -71,6 +72,7 @@ def test_incremental_load_is_restartable(spark, tiny_dir, scratch):
     fact = Tables(spark, tiny_dir).fact.select("transaction_id").unionByName(
         spark.read.parquet(f"{out}/txn_fact_added").select("transaction_id"))
     assert fact.count() == fact.distinct().count()
+    assert run_folders(spark) == stored_before
 
 
 def run_folders(spark) -> set[str]:
