@@ -3,8 +3,8 @@
 ``lo``/``hi`` are the minimum and maximum of the values (widened by 0.5 each
 way when they are equal); bin ``i`` covers ``[lo + i*w, lo + (i+1)*w)`` with
 ``w = (hi - lo) / bins`` and the maximum falls into the last bin. Empty bins
-are reported with count 0. The min/max row is a single-row aggregate, so its
-broadcast is bounded by construction.
+are reported with count 0. The min/max row is a single-row aggregate,
+attached to the values as a scalar subquery.
 """
 
 from __future__ import annotations

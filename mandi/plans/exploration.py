@@ -85,8 +85,8 @@ def payment_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_each_year(rows: DataFrame, cells: DataFrame) -> DataFrame:
     """Repeat every row of ``rows`` once per year present in ``cells``.
 
-    The years (bounded by the calendar) are gathered into one array row that
-    is broadcast and exploded next to each row.
+    The years (bounded by the calendar) are gathered into one array value,
+    attached to each row as a scalar subquery and exploded.
     """
     years = cells.agg(F.array_sort(F.collect_set("year")).alias("__years"))
     return attach_row(rows, years, how="inner").select(
@@ -277,8 +277,8 @@ def _dense(cells: DataFrame, brands: DataFrame) -> DataFrame:
     the pair's listed-price total (0 when none).
 
     The subcategories (bounded by the product dimension) are gathered into
-    one array row, broadcast and exploded next to each brand, as the year
-    grids are.
+    one array value, attached to each brand as a scalar subquery and
+    exploded, as the year grids are.
     """
     subcategories = cells.agg(F.array_sort(F.collect_set("subcategory")).alias("__subcategories"))
     grid = attach_row(brands, subcategories, how="inner").select(
