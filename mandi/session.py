@@ -44,10 +44,11 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     the files instead of replaying the plan.
     """
     path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
     stored = _STORED.get()
     if stored is not None:
+        # Recorded before writing, so a write that fails half-way is removed too.
         stored.append(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
