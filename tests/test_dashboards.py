@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from mandi.plans import advanced, customers, executive, inventory, logistics
+from mandi.plans import advanced, customers, executive, inventory, logistics, trends
 from tests.minidata import fact_row, write_warehouse
 
 D = dt.date
@@ -94,3 +94,23 @@ def test_calendar_is_broadcast_and_year_filter_reaches_its_scan(spark, small_dir
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     calendar_scan = [line for line in plan.splitlines() if "FileScan" in line and "time_dim" in line]
     assert calendar_scan and "In(year, [2023,2024])" in calendar_scan[0]
+
+
+def test_quarterly_growth_skips_gaps_and_zero_revenue(spark, scratch):
+    # Made-up sales: no sales in 2022 Q3, zero revenue in 2023 Q1.
+    folder = write_warehouse(spark, scratch, [
+        fact_row("T1", D(2022, 2, 1), price="100.00"),
+        fact_row("T2", D(2022, 5, 1), price="150.00"),
+        fact_row("T3", D(2022, 11, 1), price="200.00"),
+        fact_row("T4", D(2023, 1, 15), price="0.00"),
+        fact_row("T5", D(2023, 4, 2), price="50.00"),
+    ])
+    rows = {(r.year, r.quarter): (r.prev_revenue, r.growth_pct)
+            for r in trends.quarterly_growth(spark, folder).collect()}
+    assert rows == {
+        (2022, 1): (None, None),
+        (2022, 2): (100.0, 50.0),
+        (2022, 4): (None, None),
+        (2023, 1): (200.0, -100.0),
+        (2023, 2): (0.0, None),
+    }
