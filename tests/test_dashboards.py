@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +115,26 @@ def test_quarterly_growth_skips_gaps_and_zero_revenue(spark, scratch):
         (2023, 1): (200.0, -100.0),
         (2023, 2): (0.0, None),
     }
+
+
+def test_returns_and_brand_shares_on_ties_and_zero_revenue(spark, scratch):
+    # Made-up catalog and sales: two brands tie in one subcategory, the other
+    # subcategory has no returns and zero revenue.
+    def product(pid, subcategory, brand):
+        return (pid, pid, "Electronics", subcategory, brand, "M", 2020,
+                Decimal("10.00"), Decimal("1.00"), Decimal("4.0"), True)
+
+    folder = write_warehouse(spark, scratch, [
+        fact_row("T1", D(2023, 1, 1), prod="P1", price="100.00", status="Returned"),
+        fact_row("T2", D(2023, 1, 2), prod="P1", price="100.00"),
+        fact_row("T3", D(2023, 1, 3), prod="P2", price="200.00"),
+        fact_row("T4", D(2023, 1, 4), prod="P3", price="0.00"),
+    ], products=[product("P1", "Laptops", "B1"), product("P2", "Laptops", "B2"),
+                 product("P3", "Phones", "B3")])
+    returns = {r.subcategory: (r.orders, r.returned_orders, r.return_rate_pct, r.returned_revenue)
+               for r in trends.returns_by_subcategory(spark, folder).collect()}
+    assert returns == {"Laptops": (3, 1, 33.33, 100.0), "Phones": (1, 0, 0.0, 0.0)}
+    shares = {(r.subcategory, r.brand): (r.revenue, r.share_pct, r.brand_rank)
+              for r in trends.brand_share_by_subcategory(spark, folder).collect()}
+    assert shares == {("Laptops", "B1"): (200.0, 50.0, 1), ("Laptops", "B2"): (200.0, 50.0, 2),
+                      ("Phones", "B3"): (0.0, None, 1)}
