@@ -138,3 +138,26 @@ def test_returns_and_brand_shares_on_ties_and_zero_revenue(spark, scratch):
               for r in trends.brand_share_by_subcategory(spark, folder).collect()}
     assert shares == {("Laptops", "B1"): (200.0, 50.0, 1), ("Laptops", "B2"): (200.0, 50.0, 2),
                       ("Phones", "B3"): (0.0, None, 1)}
+
+
+def test_category_moving_average_counts_months_with_sales_per_category(spark, scratch):
+    # Made-up sales: Electronics sells in January, February and April (no
+    # March), Fashion only in January and February.
+    def product(pid, category):
+        return (pid, pid, category, "Sub", "B", "M", 2020,
+                Decimal("10.00"), Decimal("1.00"), Decimal("4.0"), True)
+
+    folder = write_warehouse(spark, scratch, [
+        fact_row("T1", D(2023, 1, 5), prod="P1", price="30.00"),
+        fact_row("T2", D(2023, 2, 5), prod="P1", price="60.00"),
+        fact_row("T3", D(2023, 4, 5), prod="P1", price="90.00"),
+        fact_row("T4", D(2023, 1, 6), prod="P2", price="10.00"),
+        fact_row("T5", D(2023, 2, 6), prod="P2", price="20.00"),
+    ], products=[product("P1", "Electronics"), product("P2", "Fashion")])
+    rows = {(r.category, r.month): (r.revenue, r.forecast)
+            for r in trends.category_moving_average_3m(spark, folder).collect()}
+    assert rows == {
+        ("Electronics", 1): (30.0, None), ("Electronics", 2): (60.0, None),
+        ("Electronics", 4): (90.0, 60.0),
+        ("Fashion", 1): (10.0, None), ("Fashion", 2): (20.0, None),
+    }
