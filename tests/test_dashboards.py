@@ -161,3 +161,17 @@ def test_category_moving_average_counts_months_with_sales_per_category(spark, sc
         ("Electronics", 4): (90.0, 60.0),
         ("Fashion", 1): (10.0, None), ("Fashion", 2): (20.0, None),
     }
+
+
+def test_weekday_sales_name_weekend_and_unpriced_orders(spark, scratch):
+    # Made-up sales on two Mondays (one order without a price) and a Saturday.
+    unpriced = fact_row("T2", D(2023, 1, 9))
+    unpriced = unpriced[:8] + (None,) + unpriced[9:]
+    folder = write_warehouse(spark, scratch, [
+        fact_row("T1", D(2023, 1, 2), price="100.00"),
+        unpriced,
+        fact_row("T3", D(2023, 1, 7), price="50.00"),
+    ])
+    rows = {r.day_of_week: (r.day_name, r.is_weekend, r.orders, r.revenue, r.avg_order_value)
+            for r in trends.weekday_sales(spark, folder).collect()}
+    assert rows == {1: ("Monday", False, 2, 100.0, 100.0), 6: ("Saturday", True, 1, 50.0, 50.0)}
