@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from mandi.llm.arrow_text import slices
 
 BLOCK_BYTES = 24 << 20
+BLOCK = "__block"
 
 ASKED = "kind int, shard int, block int, keys binary, counts binary"
 ANSWERS = "block int, kind int, keys binary, values binary"
@@ -85,13 +86,13 @@ def count_blocks(texts: DataFrame, text: str = "text", size: int = BLOCK_BYTES)
 
 
 def in_blocks(texts: DataFrame, blocks: int) -> DataFrame:
-    """Add the column ``block`` and bring the rows of a block together.
+    """Add a column with the block and bring the rows of a block together.
 
     The block follows from the row's content, so a repeated task gives the
     same blocks. Plans that use the result twice shuffle the texts once.
     """
     block = F.pmod(F.xxhash64(*texts.columns), F.lit(blocks)).cast("int")
-    return texts.withColumn("block", block).repartition(blocks, "block")
+    return texts.withColumn(BLOCK, block).repartition(blocks, BLOCK)
 
 
 def _asked(table: pa.Table, block: int, ask: Ask, shards: int) -> pa.Table:
@@ -117,9 +118,18 @@ def asked_by_block(blocks: DataFrame, ask: Ask, shards: int) -> DataFrame:
     ``ask`` gets some whole texts at a time and gives kinds, sorted keys and counts.
     """
     def run(table: pa.Table) -> pa.Table:
-        return _asked(table, table.column("block")[0].as_py(), ask, shards)
+        return _asked(table, table.column(BLOCK)[0].as_py(), ask, shards)
 
-    return blocks.groupBy("block").applyInArrow(run, ASKED)
+    return blocks.groupBy(BLOCK).applyInArrow(run, ASKED)
+
+
+def asked_again(blocks: DataFrame, replies: DataFrame, ask: Callable, shards: int) -> DataFrame:
+    """What each block asks next; ``ask`` also gets the answers so far, by kind."""
+    def run(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        found = _answered(replies)
+        return _asked(texts, texts.column(BLOCK)[0].as_py(), lambda part: ask(part, found), shards)
+
+    return blocks.groupBy(BLOCK).cogroup(replies.groupBy("block")).applyInArrow(run, ASKED)
 
 
 def asked_by_batch(texts: DataFrame, ask: Ask, shards: int) -> DataFrame:
@@ -200,7 +210,7 @@ def with_answers(blocks: DataFrame, replies: DataFrame, use: Callable, schema: s
         found = _answered(replies)
         return pa.Table.from_batches([use(part, found) for part in slices(texts.combine_chunks().to_batches())])
 
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(run, schema)
+    return blocks.groupBy(BLOCK).cogroup(replies.groupBy("block")).applyInArrow(run, schema)
 
 
 def look_up(found: tuple[np.ndarray, np.ndarray] | None, wanted: np.ndarray, missing: float) -> np.ndarray:
