@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from mandi.llm.arrow_text import SPACE, ranges, slices, text_bytes
 
 Q = 8
-EDITS = 0.1  # edits allowed for each character of an item
+EDITS = 0.08  # edits allowed for each character of an item
 # Items are searched for in parts of about this many bytes, one pass for each.
 PART_BYTES = 16 << 20
 _FILTER = 22

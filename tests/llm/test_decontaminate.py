@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from mandi.llm.decontaminate import align, contamination, drop_contaminated
+from mandi.llm.decontaminate import EDITS, align, contamination, drop_contaminated
 
 
 def least_edits(item, text):
@@ -41,7 +41,7 @@ def test_finds_what_a_full_alignment_finds(spark):
     for i, text in enumerate(texts):
         for j, item in enumerate(items):
             edits = least_edits(item, " ".join((text or "").lower().split()))
-            if edits <= len(item) // 10:
+            if edits <= int(EDITS * len(item)):
                 want[i, j] = edits
     assert {k: r.edits for k, r in got.items()} == want
     place = got[5, 1]
