@@ -2,16 +2,16 @@
 
 Each text becomes its set of five-word n-grams. Texts with equal sets are one
 class from the start. MinHash signatures are cut into bands, their number and
-width chosen for the wanted recall, and texts meet by band hash. Within a
-bucket nobody is paired with everybody: all texts are compared with the
-bucket's leader, those unlike the leader then with a leader of their own, and
-so on until none is left to compare. Each comparison uses the full sets.
+width chosen for the wanted recall, and texts meet by band hash. The texts of a
+bucket are compared on their full sets, many at once and in blocks of bounded
+size, so that a bucket may hold any number of them. No pairs leave a task: it
+reports which texts hang together, and later, how many partners each one has.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from mandi.llm.arrow_text import binary_column, list_column, mix, slices, span_hash, text_bytes, word_spans
 from mandi.session import materialize
 
+BLOCK_TEXTS = 512
 N_WORDS, SIMILARITY, RECALL = 5, 0.8, 0.999
 MAX_HASHES = 128
 
@@ -96,49 +97,70 @@ def signatures(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, schema)
 
 
-def similar(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Add ``alike``: whether the full n-gram sets of ``node`` and ``leader`` reach ``similarity``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            alike = []
-            for a, b in zip(part.column("a"), part.column("b"), strict=True):
-                a, b = np.frombuffer(a.as_buffer(), "<u4"), np.frombuffer(b.as_buffer(), "<u4")
-                both = np.sort(np.concatenate([a, b]))
-                shared = int((both[1:] == both[:-1]).sum())
-                alike.append(shared >= similarity * (len(both) - shared))
-            yield pa.RecordBatch.from_pydict({"node": part.column("node"), "leader": part.column("leader"), "alike": pa.array(alike, pa.bool_())})
-
-    wanted = pairs.select("node").union(pairs.select("leader")).distinct()
-    own = sets.join(wanted, "node", "left_semi").dropDuplicates(["node"])
-    found = pairs.join(own.withColumnRenamed("grams", "a"), "node").join(own.select(F.col("node").alias("leader"), F.col("grams").alias("b")), "leader")
-    return found.select("node", "leader", "a", "b").mapInArrow(run, "node long, leader long, alike boolean")
-
-
-def links(signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Verified links between different sets: ``node``, ``leader``."""
-    sets = signed.select("node", "grams").where("node is not null")
-    buckets = signed.where("node is not null").select("node", F.explode("bands").alias("bucket")).distinct()
-    found = None
+def partners(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which sets are similar to which, as a table of flags."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, at, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # N-grams of a single set tell nothing about two.
+    column = np.cumsum(count > 1) - 1
+    held = count[at] > 1
+    owner, at = owner[held], column[at[held]]
+    order = np.argsort(at, kind="stable")
+    owner, at = owner[order], at[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(at[-1]) + 1 if len(at) else 0, 4096):
+        a, b = np.searchsorted(at, (start, start + 4096))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[a:b], at[a:b] - start] = 1
+        shared += held @ held.T
+    size = np.array([len(x) for x in sets])
+    alike = shared >= similarity * (size[:, None] + size - shared) - 1e-3
+    np.fill_diagonal(alike, False)
+    return alike
+
+
+def least_linked(alike: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The least node that each one is linked to, over any number of links."""
+    label = nodes.copy()
     while True:
-        leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last").select("bucket", "leader")
-        met = materialize(buckets.join(leaders, "bucket").where("node > leader"), "bucket-members")
-        pairs = met.select("node", "leader").distinct()
-        if met.isEmpty():
-            return found if found is not None else pairs
-        judged = materialize(similar(pairs, sets, similarity), "judged-pairs")
-        linked = judged.where("alike").select("node", "leader")
-        found = linked if found is None else found.unionByName(linked)
-        buckets = met.join(judged.where("not alike").select("node", "leader"), ["node", "leader"], "left_semi").select("node", "bucket")
+        least = np.minimum(label, np.where(alike, label, np.iinfo(np.int64).max).min(1))
+        if (least == label).all():
+            return label
+        label = least
+
+
+def compare(groups: DataFrame, sets: DataFrame, judge: Callable, schema: str, similarity: float) -> DataFrame:
+    """Compare all texts of each group (``group``, ``node``) in blocks.
+
+    A group of more than ``BLOCK_TEXTS`` texts is cut into parts, and each two
+    parts meet in a task of their own. ``judge(nodes, copies, alike)`` gets the
+    similar pairs of one block and gives columns for ``schema``.
+    """
+    names = [f.name for f in T.StructType.fromDDL(schema)]
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        nodes, part = (table.column(c).to_numpy() for c in ("node", "part"))
+        alike = partners([np.frombuffer(x.as_buffer(), "<u4") for x in table.column("grams")], similarity)
+        if table.column("one")[0] != table.column("other")[0]:
+            alike &= part[:, None] != part
+        return pa.table(list(map(pa.array, judge(nodes, table.column("copies").to_numpy(), alike))), names=names)
+
+    size = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("parts"), F.count("*").alias("size")).where("size > 1")
+    members = groups.join(size, "group").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    members = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    members = members.select("group", "node", "part", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"))
+    return members.join(sets, "node").groupBy("group", "one", "other").applyInArrow(run, schema)
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """The smallest node that each linked node leads to: ``node``, ``label``.
+    """The smallest node that links (``node``, ``label``) lead to, for each node.
 
     Alternates between linking a node's larger and its smaller neighbours to
     the least of them, until all that is left are stars. Only minima are
     grouped, so a node may have any number of neighbours.
     """
-    edges = materialize(edges.select(F.greatest("node", "leader").alias("node"), F.least("node", "leader").alias("label")).distinct(), "links")
+    edges = materialize(edges.distinct(), "links")
     while True:
         both = edges.union(edges.select("label", "node"))
         least = both.groupBy("node").agg(F.least(F.min("label"), F.col("node")).alias("least"))
@@ -157,17 +179,29 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity
     """The class of near copies that each document belongs to.
 
     Returns ``key``, ``class_id`` (the least key in the class) and ``n_links``
-    (other documents with the same n-grams, plus verified links to different
-    texts). Texts without words are classes of their own without links. Rows
+    (how many other documents are so similar to this one, copies included). Texts without words are classes of their own without links. Rows
     that repeat a key are copies like others.
     """
     signed = materialize(signatures(docs, key, text), "signatures")
-    edges = materialize(links(signed, similarity), "near-links")
-    labels = components(edges)
-    degree = edges.select("node").union(edges.select("leader")).groupBy("node").count()
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min("key").alias("least"), F.count("*").alias("copies"))
-    nodes = nodes.join(labels, "node", "left").join(degree, "node", "left").select(
-        "node", "least", F.coalesce("label", "node").alias("label"), (F.col("copies") - 1 + F.coalesce("count", F.lit(0))).alias("n_links"))
+    texts = signed.where("node is not null")
+    buckets = texts.select("node", F.explode("bands").alias("group")).distinct()
+    met = buckets.join(buckets.groupBy("group").count().where("count > 1"), "group", "left_semi")
+    counts = texts.groupBy("node").agg(F.count("*").alias("copies"), F.min("key").alias("least"))
+    sets = texts.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("grams").alias("grams"))
+    sets = materialize(sets.join(counts.select("node", "copies"), "node"), "gram-sets")
+
+    def hang_together(nodes: np.ndarray, copies: np.ndarray, alike: np.ndarray) -> tuple:
+        label = least_linked(alike, nodes)
+        return nodes[label < nodes], label[label < nodes]
+
+    def count_partners(nodes: np.ndarray, copies: np.ndarray, alike: np.ndarray) -> tuple:
+        return nodes, (alike * copies).sum(1)
+
+    labels = components(compare(met, sets, hang_together, "node long, label long", similarity))
+    groups = labels.select(F.col("label").alias("group"), "node").union(labels.select("label", "label").distinct())
+    links = compare(groups, sets, count_partners, "node long, links long", similarity).groupBy("node").agg(F.sum("links").alias("links"))
+    nodes = counts.join(labels, "node", "left").join(links, "node", "left").select(
+        "node", "least", F.coalesce("label", "node").alias("label"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     first = nodes.groupBy("label").agg(F.min("least").alias("class_id"))
     named = nodes.join(first, "label").select("node", "class_id", "n_links")
     return signed.select("key", "node").join(named, "node", "left").select(
