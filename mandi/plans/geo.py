@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mandi.functions.measures import total
@@ -86,3 +86,26 @@ def geo_drilldown(
         )
         .orderBy(F.desc("revenue"), "state", "segment")
     )
+
+
+def revenue_page(
+    spark: SparkSession,
+    data_dir: str,
+    states: tuple[str, ...] = ("Maharashtra", "Karnataka"),
+    segments: tuple[str, ...] = ("Premium", "High"),
+) -> DataFrame:
+    """Revenue by state and revenue share by segment under the page's filters
+    (empty = all), one row per chart and item."""
+    sales = sales_by_customer(Tables(spark, data_dir))
+    if states:
+        sales = sales.where(F.col("state").isin(*states))
+    if segments:
+        sales = sales.where(F.col("customer_segment").isin(*segments))
+    cells = sales.groupBy("state", "customer_segment").agg(F.sum("corrected_price").alias("revenue"))
+    items = F.array(F.struct(F.lit("state").alias("chart"), F.col("state").alias("item")),
+                    F.struct(F.lit("segment").alias("chart"), F.col("customer_segment").alias("item")))
+    charts = (cells.select(F.inline(items), "revenue").where("item is not null")
+              .groupBy("chart", "item").agg(F.sum("revenue").cast("double").alias("revenue")))
+    whole = F.sum("revenue").over(Window.partitionBy("chart"))
+    share = F.when(F.col("chart") == "segment", F.try_divide(100 * F.col("revenue"), whole))
+    return charts.select("chart", "item", "revenue", share.alias("share_pct"))

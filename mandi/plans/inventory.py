@@ -120,8 +120,9 @@ def rating_sales_corr(spark: SparkSession, data_dir: str,
     stats = per_product.agg(
         F.count(F.lit(1)).alias("n"),
         F.corr(x, y).alias("r"),
-        F.var_pop(x).alias("vx"),
-        F.var_pop(y).alias("vy"),
+        # Means of equal ratings can differ in their last bits.
+        (F.max(x.cast("decimal(20,10)")) > F.min(x.cast("decimal(20,10)"))).alias("x_varies"),
+        (F.max(y) > F.min(y)).alias("y_varies"),
     )
-    usable = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0) & ~F.isnan("r")
+    usable = (F.col("n") >= 2) & F.col("x_varies") & F.col("y_varies") & ~F.isnan("r")
     return stats.select(F.when(usable, F.round("r", 3)).alias("corr"))

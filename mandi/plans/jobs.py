@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mandi.operators import duplicates
 from mandi.operators import warehouse as wh
 from mandi.operators.landing import FILE_ORDER
 from mandi.operators.pipeline import clean_orders
@@ -129,3 +130,34 @@ def upsert_products_job(spark: SparkSession, data_dir: str, out_dir: str | None
         .unionByName(rejected.select("product_id").distinct().agg(F.count(F.lit(1)).alias("n"))
                      .select(F.lit("rejected").alias("outcome"), "n"))
     )
+
+
+def store_merged_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the catalog feed and store the result: the new product table, the
+    refused feed lines with their reasons, and ``product_counts`` (products
+    updated, inserted and refused). Returns the stored product table."""
+    out_dir = (out_dir or run_folder(spark, "merged-products")).rstrip("/")
+    write_table(upsert_products_job(spark, data_dir, out_dir), f"{out_dir}/product_counts")
+    return spark.read.parquet(f"{out_dir}/product_dim")
+
+
+def store_checked_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check the fact table and store its valid rows, its other rows with the
+    rules they break, and ``fact_counts`` (rows of both). Returns one row for
+    each transaction and broken rule."""
+    out_dir = (out_dir or run_folder(spark, "checked-facts")).rstrip("/")
+    write_table(validate_fact_job(spark, data_dir, out_dir), f"{out_dir}/fact_counts")
+    rejects = spark.read.parquet(f"{out_dir}/txn_fact_rejects")
+    return rejects.select("transaction_id", F.explode("reasons").alias("reason"))
+
+
+def store_without_error_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the landing lines without those of small duplicate groups, and
+    ``line_counts`` (lines in, removed and out). Returns the stored lines."""
+    out_dir = (out_dir or run_folder(spark, "without-duplicates")).rstrip("/")
+    lines, removed, kept = duplicates.drop_error_groups_counted(Tables(spark, data_dir).landing)
+    stored = write_table(lines, f"{out_dir}/txn_raw")
+    gone, out = removed.get["rows"], kept.get["rows"]
+    counts = spark.createDataFrame([(gone + out, gone, out)], "lines_in long, removed long, lines_out long")
+    write_table(counts, f"{out_dir}/line_counts")
+    return stored

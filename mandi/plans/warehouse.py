@@ -12,6 +12,8 @@ from mandi.operators.landing import FILE_ORDER
 from mandi.operators.pipeline import clean_orders
 from mandi.sources.tables import Tables
 
+REQUIRED = ["transaction_id", "date_key", "customer_id", "product_id", "corrected_price"]
+
 
 def new_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids in the landing lines that the customer table lacks,
@@ -62,10 +64,14 @@ def customers_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table with the cleaned orders it lacked (dated lines only;
-    existing transactions kept as they are)."""
+    existing transactions kept as they are).
+
+    Orders without a customer, product or price don't fit the table and are
+    left out; ``jobs.load_warehouse`` lists them with their reasons."""
     t = Tables(spark, data_dir)
     rows, _ = wh.typed_fact_rows(clean_orders(t.landing))
-    return t.fact.select(*wh.FACT_COLUMNS).unionByName(wh.new_fact_rows(rows, t.fact, FILE_ORDER))
+    added = wh.new_fact_rows(rows, t.fact, FILE_ORDER).dropna(subset=REQUIRED)
+    return t.fact.select(*wh.FACT_COLUMNS).unionByName(added)
 
 
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,12 @@ def _stored_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFra
         return spark.createDataFrame([], like.schema)
 
 
-def apply_batch(batch: DataFrame, base: Tables, out_dir: str) -> None:
+def apply_batch(batch: DataFrame, base: Tables, out_dir: str, batch_id: int = 0) -> None:
     """Clean one batch of landing lines and append what the warehouse lacks;
-    the batch's intermediate tables are removed once its rows are appended."""
+    the batch's intermediate tables are removed once its rows are appended.
+
+    Refused rows carry the batch's number, so a batch that runs again after a
+    failure doesn't store them twice."""
     spark = batch.sparkSession
     added = {name: f"{out_dir}/{name}_added" for name in ADDED_TABLES}
     with intermediate_tables(spark):
@@ -56,10 +59,11 @@ def apply_batch(batch: DataFrame, base: Tables, out_dir: str) -> None:
         calendar = calendar.unionByName(_stored_or_empty(spark, added["time_dim"], calendar))
         customers = customers.unionByName(_stored_or_empty(spark, added["customer_dim"], customers))
         checked = materialize(wh.fact_violations(fresh, calendar, customers, base.products), "batch-checked")
-        (checked.where(F.size("reasons") > 0)
-         .select("transaction_id", F.explode("reasons").alias("reason"))
-         .unionByName(type_rejects)
-         .write.mode("append").parquet(added["fact_rejects"]))
+        refused = (checked.where(F.size("reasons") > 0)
+                   .select("transaction_id", F.explode("reasons").alias("reason"))
+                   .unionByName(type_rejects).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if _stored_or_empty(spark, added["fact_rejects"], refused).where(F.col("batch_id") == batch_id).isEmpty():
+            refused.write.mode("append").parquet(added["fact_rejects"])
         (checked.where(F.size("reasons") == 0).select(*wh.FACT_COLUMNS)
          .write.mode("append").parquet(added["txn_fact"]))
 
@@ -73,19 +77,19 @@ def incremental_load(
 ) -> DataFrame:
     """Run the stream over every landing file available now, then stop.
 
-    ``landing_dir`` defaults to ``data_dir``; files matching ``landing_glob``
-    are picked up in it and in any sub-folder (such as one per landing day). Running again with the same ``out_dir`` processes
-    only files that arrived since. Returns the rows added per table.
+    ``landing_dir`` defaults to ``data_dir``. Files matching ``landing_glob``,
+    and the part files of folders matching it, are picked up in it and in its
+    sub-folders (such as one per landing day). Running again with the same
+    ``out_dir`` processes only files that arrived since. Returns the rows
+    added per table.
     """
     out_dir = (out_dir or run_folder(spark, "incremental_load")).rstrip("/")
     base = Tables(spark, data_dir)
     schema = spark.read.parquet(table_path(data_dir, LANDING)).schema
     lines = (spark.readStream.schema(schema)
-             .option("pathGlobFilter", landing_glob)
-             .option("recursiveFileLookup", "true")
-             .parquet(landing_dir or data_dir))
+             .parquet(f"{(landing_dir or data_dir).rstrip('/')}/{{{landing_glob},*/{landing_glob}}}"))
     query = (lines.writeStream
-             .foreachBatch(lambda batch, _epoch: apply_batch(batch, base, out_dir))
+             .foreachBatch(lambda batch, number: apply_batch(batch, base, out_dir, number))
              .option("checkpointLocation", f"{out_dir}/_stream_checkpoint")
              .trigger(availableNow=True)
              .start())

@@ -8,10 +8,10 @@ from urllib.parse import urlparse
 from pyspark.sql import functions as F
 
 from mandi.operators.duplicates import drop_error_groups
-from mandi.plans import jobs
+from mandi.plans import jobs, warehouse
 from mandi.session import shared_folder
 from mandi.sources.tables import LANDING, Tables, table_path
-from mandi.streaming.incremental import incremental_load
+from mandi.streaming.incremental import ADDED_TABLES, apply_batch, incremental_load
 
 
 def test_clean_transactions(spark, tiny_dir, scratch):
@@ -86,3 +86,52 @@ def test_jobs_remove_their_intermediate_tables(spark, tiny_dir, scratch):
     jobs.load_warehouse(spark, tiny_dir, f"{scratch}/load").collect()
     assert run_folders(spark) == before
     assert spark.read.parquet(f"{scratch}/clean/txn_clean").count() > 0
+
+
+def test_incremental_load_reads_folders_of_part_files(spark, tiny_dir, scratch):
+    lines = spark.read.parquet(table_path(tiny_dir, LANDING))
+    lines.coalesce(1).write.parquet(f"{scratch}/one/{LANDING}.parquet")
+    rows = incremental_load(spark, tiny_dir, f"{scratch}/out", landing_dir=f"{scratch}/one").collect()
+    direct = incremental_load(spark, tiny_dir, f"{scratch}/direct").collect()
+    assert sorted(rows) == sorted(direct)
+    assert {r.table_name: r.rows_added for r in rows}["txn_fact"] > 0
+
+
+def test_a_batch_that_runs_again_changes_no_table(spark, tiny_dir, scratch):
+    tables = Tables(spark, tiny_dir)
+
+    def stored():
+        apply_batch(tables.landing, tables, scratch, 3)
+        return {name: spark.read.parquet(f"{scratch}/{name}_added").count() for name in ADDED_TABLES}
+
+    first = stored()
+    assert first["fact_rejects"] > 0
+    assert stored() == first
+
+
+def test_merged_products_are_stored_with_counts_and_merge_only_once(spark, tiny_dir, scratch):
+    before = Tables(spark, tiny_dir)
+    merged = jobs.store_merged_products(spark, tiny_dir, scratch)
+    counts = {r.outcome: r.n for r in spark.read.parquet(f"{scratch}/product_counts").collect()}
+    assert merged.count() == before.products.count() + counts["inserted"]
+    again = f"{scratch}/again"
+    merged.write.parquet(f"{again}/product_dim.parquet")
+    before.catalog_feed.write.parquet(f"{again}/catalog_feed.parquet")
+    twice = jobs.store_merged_products(spark, again, f"{scratch}/twice")
+    assert sorted(map(str, twice.collect())) == sorted(map(str, merged.select(*twice.columns).collect()))
+
+
+def test_checked_facts_and_lines_without_duplicates_add_up(spark, tiny_dir, scratch):
+    jobs.store_checked_facts(spark, tiny_dir, f"{scratch}/facts").collect()
+    counts = spark.read.parquet(f"{scratch}/facts/fact_counts").collect()
+    assert sum(r.row_count for r in counts) == Tables(spark, tiny_dir).fact.count()
+    kept = jobs.store_without_error_duplicates(spark, tiny_dir, f"{scratch}/lines").count()
+    row = spark.read.parquet(f"{scratch}/lines/line_counts").first()
+    assert (row.lines_in, row.lines_out) == (Tables(spark, tiny_dir).landing.count(), kept)
+    assert row.lines_in == row.removed + row.lines_out
+
+
+def test_added_transactions_have_keys_and_a_price(spark, tiny_dir):
+    rows = warehouse.transactions_fact(spark, tiny_dir)
+    missing = " or ".join(f"{c} is null" for c in warehouse.REQUIRED)
+    assert rows.where(missing).count() == Tables(spark, tiny_dir).fact.where(missing).count()
