@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ from mandi.llm.pieces import Codebook
 from mandi.session import run_folder
 
 MIN_PAIRS = 32
-_BUCKETS = 1 << 20
+_BUCKETS = 1 << 17
+_JOINED = 256
 
 SHARDS = "part int, block int, part_start long, ids long, keys array<long>, ends binary, base long, rules binary, lengths binary, symbols binary"
 
@@ -41,7 +43,7 @@ def compress(ids: np.ndarray, min_pairs: int = MIN_PAIRS) -> tuple[int, np.ndarr
     """Replace frequent neighbouring pairs by new symbols until none is left
     that occurs ``min_pairs`` times.
 
-    Every pass replaces the pairs at least half as frequent as the most
+    Every pass replaces the pairs at least an eighth as frequent as the most
     frequent one. Returns the first new symbol, the rules (two columns), the
     expanded length of each rule and the remaining sequence.
     """
@@ -51,13 +53,13 @@ def compress(ids: np.ndarray, min_pairs: int = MIN_PAIRS) -> tuple[int, np.ndarr
     least = None
     while len(seq) > 1:
         pairs = seq[:-1] << np.uint64(32) | seq[1:]
-        bucket = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+        bucket = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(47)).astype(np.int64)
         often = np.bincount(bucket, minlength=_BUCKETS)
         top = int(often.max())
         if top < min_pairs:
             break
-        # Halve the bound each time; buckets hold all pairs that may reach it.
-        least = max(min_pairs, min(top, least or top) // 2)
+        # Lower the bound each time; buckets hold all pairs that may reach it.
+        least = max(min_pairs, min(top, least or top) // 8)
         at = np.flatnonzero((often >= least)[bucket])
         found, which, count = np.unique(pairs[at], return_inverse=True, return_counts=True)
         chosen = count >= least
@@ -114,19 +116,48 @@ def library_encoder(tokenizer_json: str) -> Callable:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
+    # Byte-level vocabularies write a space as this letter.
+    spaced = np.array([(tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(tokenizer.get_vocab_size())])
+
+    def one_by_one(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[list, list]:
+        raw = data.tobytes()
+        spans = zip(starts.tolist(), ends.tolist(), strict=True)
+        found = [x.ids for x in tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in spans], add_special_tokens=False)]
+        return found, list(map(len, found))
+
+    def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[list, np.ndarray]:
+        """Encode pieces that begin with a space as running text, which splits into them again."""
+        size = ends - starts
+        raw, edges = data[ranges(starts, size)].tobytes(), [0, *np.cumsum(size)[_JOINED - 1 :: _JOINED].tolist(), int(size.sum())]
+        texts = [raw[a:b].decode() for a, b in zip(edges, edges[1:], strict=False) if b > a]
+        ids = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # Only the first token of such a piece begins with the space.
+        first = np.flatnonzero(spaced[np.fromiter((t for own in ids for t in own), np.int64)])
+        return ids, np.diff(first, append=sum(map(len, ids)))
 
     def encode(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        raw, ids, size = data.tobytes(), [], []
-        for i in range(0, len(starts), 20_000):
-            spans = zip(starts[i : i + 20_000].tolist(), ends[i : i + 20_000].tolist(), strict=True)
-            found = [x.ids for x in tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in spans], add_special_tokens=False)]
-            size += map(len, found)
-            ids.append(np.fromiter((t for x in found for t in x), np.uint32))
-        return np.concatenate(ids), np.array(size, np.int64)
+        second = data[np.minimum(starts + 1, len(data) - 1)]
+        # The lead bytes of white space in other scripts are left out.
+        word = (data[starts] == 32) & (ends - starts > 1) & (((second > 32) & (second < 127)) | ((second > 0xC2) & (second < 0xE0)))
+        order = np.concatenate([np.flatnonzero(word), np.flatnonzero(~word)])
+        parts = [joined(data, starts[word], ends[word]), one_by_one(data, starts[~word], ends[~word])]
+        ids = np.array([t for found, _ in parts for own in found for t in own], np.uint32)
+        counts = np.concatenate([parts[0][1], np.array(parts[1][1], np.int64)])
+        size = np.zeros(len(starts), np.int64)
+        size[order] = counts
+        at = np.zeros(len(starts), np.int64)
+        at[order] = np.cumsum(counts) - counts
+        return ids[ranges(at, size)], size
 
     return encode
 
 
+@lru_cache(maxsize=1)
+def _codebook(tokenizer_json: str) -> Codebook:
+    """The pieces encoded so far; a worker keeps them from one task to the next."""
+    return Codebook(library_encoder(tokenizer_json))
+
+
 def write_shards(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = 0, key: str = "doc_id", text: str = "text") -> None:
     """Encode all texts with a byte-level BPE tokenizer and write compressed shards.
 
@@ -140,7 +171,7 @@ def write_shards(docs: DataFrame, tokenizer_json: str, path: str, end_id: int =
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        book, part, before = Codebook(library_encoder(shared.value)), TaskContext.get().partitionId(), 0
+        book, part, before = _codebook(shared.value), TaskContext.get().partitionId(), 0
         for block, batch in enumerate(slices(batches)):
             tokens, offsets = book.tokens(*text_bytes(batch.column("text")))
             ends = offsets[1:] + np.arange(1, len(offsets))
