@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mandi.functions.quantiles import grouped_quantiles
+from mandi.session import materialize
 
 # (lower multiple, upper multiple, divisor): strict bounds around each factor.
 SHIFT_BANDS = ((9, 20, 10), (90, 200, 100), (900, 2000, 1000))
@@ -27,6 +28,9 @@ def correct_decimal_shift(lines: DataFrame, price: str, group: str, out: str,
     source = lines if medians_from is None else medians_from
     keyed = source.where(F.col(group).isNotNull())
     medians = grouped_quantiles(keyed, [group], price, {"__median": 0.5})
+    # Stored, the medians are no longer dealt by group, so the join may split a
+    # best seller's lines over many tasks.
+    medians = materialize(medians, "group-medians")
     p, m = F.col(price), F.col("__median")
     fixed = None
     for low, high, divisor in SHIFT_BANDS:

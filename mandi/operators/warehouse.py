@@ -14,8 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mandi.functions.joins import CALENDAR_MAX_ROWS, broadcast_if_bounded
-
 NAME_MAX_CHARS = 255
 
 CALENDAR_COLUMNS = ("date_key", "day_of_week", "day_name", "day_of_month", "month", "month_name",
@@ -191,7 +189,7 @@ def fact_violations(fact: DataFrame, calendar: DataFrame, customers: DataFrame,
     (one row per key, so no row is multiplied); repeated ids come from a
     grouped count joined back, never from a window over the id.
     """
-    cal_keys = broadcast_if_bounded(calendar.select("date_key").distinct(), CALENDAR_MAX_ROWS)
+    cal_keys = calendar.select("date_key").distinct()
     checked = (
         fact.join(cal_keys.withColumn("__has_date", F.lit(True)), "date_key", "left")
         .join(customers.select("customer_id").distinct().withColumn("__has_customer", F.lit(True)),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mandi.functions.measures import mean, total
 from mandi.operators.shares import with_share
-from mandi.plans.marts import sales_by_customer
+from mandi.plans.marts import sales_by_customer, summed_per, with_customers
 from mandi.sources.tables import Tables
 
 # Average-spend thresholds (rupees) of the marketing recommendation.
@@ -75,13 +75,15 @@ def recommendation(is_prime: F.Column, avg_spend: F.Column) -> F.Column:
 def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer spend profile with its recommendation code.
 
-    A customer is prime when any of its rows says so; the aggregate is
-    partial per task, so a very active customer never lands whole in one task.
+    A customer is prime when any of its rows says so. Facts are added up per
+    customer before the join, so a very active customer never lands whole in
+    one task.
     """
-    profile = sales_by_customer(Tables(spark, data_dir)).groupBy("customer_id").agg(
-        total("corrected_price").alias("total_spend"),
-        mean("corrected_price").alias("avg_spend"),
-        F.count("transaction_id").alias("orders"),
+    t = Tables(spark, data_dir)
+    profile = with_customers(summed_per(t.fact, "customer_id"), t.customers).groupBy("customer_id").agg(
+        total("revenue").alias("total_spend"),
+        F.try_divide(total("revenue"), F.sum("prices")).alias("avg_spend"),
+        F.sum("orders").alias("orders"),
         F.bool_or("is_prime_member").alias("is_prime_member"),
     )
     return profile.withColumn(

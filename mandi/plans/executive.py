@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandi.functions.formatting import format_kpi
 from mandi.functions.measures import total
-from mandi.operators.scalars import attach_row
 from mandi.operators.topk import ranked_top
 from mandi.plans.marts import sales_by_product, with_calendar
 from mandi.sources.tables import Tables
@@ -42,25 +44,24 @@ def exec_yoy(spark: SparkSession, data_dir: str, as_of_year: int = 2024) -> Data
     three figures is 0 or NULL; no row when the reporting year has no sales.
     """
     t = Tables(spark, data_dir)
-    kpis = yearly_kpis(t.fact, t.calendar, [as_of_year, as_of_year - 1])
-    cur = kpis.where(F.col("year") == as_of_year)
-    prev = kpis.where(F.col("year") == as_of_year - 1).select(
-        F.col("total_revenue").alias("p_rev"),
-        F.col("active_customers").cast("double").alias("p_cust"),
-        F.col("aov").alias("p_aov"),
+    figures = F.struct("total_revenue", "active_customers", "total_orders", "aov")
+    # Both years side by side in one row, so the facts are read once.
+    years = yearly_kpis(t.fact, t.calendar, [as_of_year, as_of_year - 1]).agg(
+        F.max(F.when(F.col("year") == as_of_year, figures)).alias("now"),
+        F.max(F.when(F.col("year") == as_of_year - 1, figures)).alias("before"),
     )
-    valid = F.coalesce(
-        (F.col("p_rev") != 0) & (F.col("p_cust") != 0) & (F.col("p_aov") != 0), F.lit(False))
-
-    def growth(cur_col: str, prev_col: str) -> F.Column:
-        ratio = (F.col(cur_col).cast("double") - F.col(prev_col)) / F.col(prev_col)
-        return F.when(valid, ratio).otherwise(F.lit(0.0))
-
-    return attach_row(cur, prev).select(
-        "year", "total_revenue", "active_customers", "total_orders", "aov",
-        growth("total_revenue", "p_rev").alias("revenue_growth"),
-        growth("active_customers", "p_cust").alias("customer_growth"),
-        growth("aov", "p_aov").alias("aov_growth"),
+    compared = ("total_revenue", "active_customers", "aov")
+    valid = F.coalesce(reduce(and_, [F.col(f"before.{c}") != 0 for c in compared]), F.lit(False))
+
+    def growth(name: str) -> F.Column:
+        now, before = (F.col(f"{year}.{name}").cast("double") for year in ("now", "before"))
+        return F.when(valid, (now - before) / before).otherwise(F.lit(0.0))
+
+    return years.where(F.col("now").isNotNull()).select(
+        F.lit(as_of_year).alias("year"), "now.*",
+        growth("total_revenue").alias("revenue_growth"),
+        growth("active_customers").alias("customer_growth"),
+        growth("aov").alias("aov_growth"),
     )
 
 

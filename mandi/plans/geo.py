@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mandi.functions.measures import total
 from mandi.operators.shares import with_share
-from mandi.plans.marts import sales_by_customer
+from mandi.plans.marts import sales_by_customer, summed_per, with_customers
 from mandi.sources.tables import Tables
 
 
@@ -15,26 +15,29 @@ def _state_segment_groups(t: Tables) -> DataFrame:
     """Exact decimal revenue, transactions and distinct customers per
     (state, segment); NULL values form their own groups."""
     return (
-        sales_by_customer(t)
+        with_customers(summed_per(t.fact, "customer_id"), t.customers)
         .groupBy("state", F.col("customer_segment").alias("segment"))
         .agg(
-            F.sum("corrected_price").alias("revenue_exact"),
-            F.count("transaction_id").alias("total_transactions"),
+            F.sum("revenue").alias("revenue_exact"),
+            F.sum("orders").alias("total_transactions"),
             F.count_distinct("customer_id").alias("unique_customers"),
         )
     )
 
 
-def geo_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, transactions and distinct customers per state and segment."""
+def _largest_first(groups: DataFrame) -> DataFrame:
     return (
-        _state_segment_groups(Tables(spark, data_dir))
-        .select("state", "segment", F.col("revenue_exact").cast("double").alias("revenue"),
-                "total_transactions", "unique_customers")
+        groups.select("state", "segment", F.col("revenue_exact").cast("double").alias("revenue"),
+                      "total_transactions", "unique_customers")
         .orderBy(F.desc("revenue"), "state", "segment")
     )
 
 
+def geo_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, transactions and distinct customers per state and segment."""
+    return _largest_first(_state_segment_groups(Tables(spark, data_dir)))
+
+
 def geo_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline totals over all state x segment groups."""
     return _state_segment_groups(Tables(spark, data_dir)).agg(
@@ -72,20 +75,12 @@ def geo_drilldown(
     segments: tuple[str, ...] = ("Premium", "High"),
 ) -> DataFrame:
     """geo_revenue rows restricted to chosen states and segments (empty = all)."""
-    sales = sales_by_customer(Tables(spark, data_dir))
+    groups = _state_segment_groups(Tables(spark, data_dir))
     if states:
-        sales = sales.where(F.col("state").isin(*states))
+        groups = groups.where(F.col("state").isin(*states))
     if segments:
-        sales = sales.where(F.col("customer_segment").isin(*segments))
-    return (
-        sales.groupBy("state", F.col("customer_segment").alias("segment"))
-        .agg(
-            total("corrected_price").alias("revenue"),
-            F.count("transaction_id").alias("total_transactions"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-        )
-        .orderBy(F.desc("revenue"), "state", "segment")
-    )
+        groups = groups.where(F.col("segment").isin(*segments))
+    return _largest_first(groups)
 
 
 def revenue_page(

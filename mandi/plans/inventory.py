@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mandi.functions.measures import mean, total
+from mandi.functions.measures import total
 from mandi.operators.scalars import attach_row
 from mandi.operators.topk import ranked_top
-from mandi.plans.marts import product_mart
+from mandi.plans.marts import product_mart, summed_per, with_calendar, with_products
 from mandi.sources.tables import Tables
 
 
@@ -25,12 +25,24 @@ def _mart(spark: SparkSession, data_dir: str, category: str | None) -> DataFrame
     return mart if category is None else mart.where(F.col("category") == F.lit(category))
 
 
+def _per_product(spark: SparkSession, data_dir: str, category: str | None) -> DataFrame:
+    """Revenue, orders, facts and mean rating per product, added up before the
+    product join so that a best seller doesn't fill one task."""
+    t = Tables(spark, data_dir)
+    products = t.products if category is None else t.products.where(F.col("category") == F.lit(category))
+    return with_products(summed_per(with_calendar(t.fact, t.calendar), "product_id"), products).groupBy(
+        "product_id", "product_name").agg(
+        total("revenue").alias("revenue"),
+        F.sum("orders").alias("orders"),
+        F.sum("facts").alias("facts"),
+        F.try_divide(total("ratings"), F.sum("rated")).alias("avg_rating"),
+    )
+
+
 def top_products(spark: SparkSession, data_dir: str, k: int = 10,
                  category: str | None = None) -> DataFrame:
     """The ``k`` products with the highest revenue."""
-    revenue = _mart(spark, data_dir, category).groupBy("product_id", "product_name").agg(
-        total("corrected_price").alias("revenue"))
-    return ranked_top(revenue, k, [F.desc("revenue"), F.asc("product_id")],
+    return ranked_top(_per_product(spark, data_dir, category), k, [F.desc("revenue"), F.asc("product_id")],
                       ["product_id", "product_name", "revenue"])
 
 
@@ -45,14 +57,10 @@ def revenue_by_subcategory(spark: SparkSession, data_dir: str,
     )
 
 
-def _sales_counts(mart: DataFrame, counted: F.Column) -> DataFrame:
-    return mart.groupBy("product_id", "product_name").agg(counted.alias("sales_count"))
-
-
 def product_demand(spark: SparkSession, data_dir: str, k: int = 10,
                    category: str | None = None) -> DataFrame:
     """The ``k`` products sold most often (number of transactions)."""
-    counts = _sales_counts(_mart(spark, data_dir, category), F.count("transaction_id"))
+    counts = _per_product(spark, data_dir, category).withColumnRenamed("orders", "sales_count")
     return ranked_top(counts, k, [F.desc("sales_count"), F.asc("product_id")],
                       ["product_id", "product_name", "sales_count"])
 
@@ -60,7 +68,7 @@ def product_demand(spark: SparkSession, data_dir: str, k: int = 10,
 def turnover_score(spark: SparkSession, data_dir: str, k: int = 10,
                    category: str | None = None) -> DataFrame:
     """Top ``k`` products by sales count, scored against the best seller."""
-    counts = _sales_counts(_mart(spark, data_dir, category), F.count(F.lit(1)))
+    counts = _per_product(spark, data_dir, category).withColumnRenamed("facts", "sales_count")
     best = counts.agg(F.max("sales_count").alias("best"))
     scored = attach_row(counts, best).withColumn(
         "turnover_score", F.col("sales_count") / F.col("best").cast("double"))
@@ -98,24 +106,18 @@ def moving_average_3m(spark: SparkSession, data_dir: str,
     return series.withColumn("forecast", forecast).orderBy("year", "month")
 
 
-def rating_per_product(mart: DataFrame) -> DataFrame:
-    return mart.groupBy("product_id", "product_name").agg(
-        mean("customer_rating").alias("avg_rating"),
-        F.count(F.lit(1)).alias("total_sales"),
-    )
-
-
 def rating_vs_sales(spark: SparkSession, data_dir: str,
                     category: str | None = None) -> DataFrame:
     """Average customer rating and number of sales per product."""
-    return rating_per_product(_mart(spark, data_dir, category))
+    return _per_product(spark, data_dir, category).select(
+        "product_id", "product_name", "avg_rating", F.col("facts").alias("total_sales"))
 
 
 def rating_sales_corr(spark: SparkSession, data_dir: str,
                       category: str | None = None) -> DataFrame:
     """Pearson correlation across products of average rating and sales count,
     rounded to 3 decimals; NULL for fewer than two products or no variance."""
-    per_product = rating_per_product(_mart(spark, data_dir, category)).where(F.col("avg_rating").isNotNull())
+    per_product = rating_vs_sales(spark, data_dir, category).where(F.col("avg_rating").isNotNull())
     x, y = F.col("avg_rating"), F.col("total_sales").cast("double")
     stats = per_product.agg(
         F.count(F.lit(1)).alias("n"),

@@ -9,13 +9,13 @@ same); the logistics views use left joins so every fact counts once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mandi.functions.joins import CALENDAR_MAX_ROWS, broadcast_if_bounded
 from mandi.sources.tables import Tables
 
 
 def with_calendar(fact: DataFrame, calendar: DataFrame, how: str = "inner") -> DataFrame:
-    return fact.join(broadcast_if_bounded(calendar, CALENDAR_MAX_ROWS), "date_key", how)
+    return fact.join(calendar, "date_key", how)
 
 
 def with_customers(fact: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
@@ -26,6 +26,23 @@ def with_products(fact: DataFrame, products: DataFrame, how: str = "inner") -> D
     return fact.join(products, "product_id", how)
 
 
+def summed_per(fact: DataFrame, key: str) -> DataFrame:
+    """Facts added up per ``key``, to be joined to that key's dimension.
+
+    The sums combine partially on each task, so a customer or product with
+    very many facts meets its dimension row as a single row. ``prices`` and
+    ``rated`` count the values behind ``revenue`` and ``ratings``.
+    """
+    return fact.groupBy(key).agg(
+        F.sum("corrected_price").alias("revenue"),
+        F.count("corrected_price").alias("prices"),
+        F.sum("customer_rating").alias("ratings"),
+        F.count("customer_rating").alias("rated"),
+        F.count("transaction_id").alias("orders"),
+        F.count(F.lit(1)).alias("facts"),
+    )
+
+
 def sales_by_date(t: Tables) -> DataFrame:
     """Facts with their calendar row (inner)."""
     return with_calendar(t.fact, t.calendar)
