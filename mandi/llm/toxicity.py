@@ -4,8 +4,10 @@ The kernel of two strings counts the letter sequences of length ``LENGTH`` they
 share, gaps allowed but discounted, so that an insult with inserted letters
 still resembles itself. A support vector machine learns from labelled texts on
 Nyström features: the kernel between a text's words and a few landmark strings.
-Landmarks are the letter sequences that tell toxic texts from others best. For
-each landmark a text counts by the logarithm of its words' summed similarity.
+Landmarks are the words (in scripts without spaces, short strings) that tell toxic
+texts from others, as many as there are. Those of a rare language count as well: they
+need some texts, not a share of all. For each landmark a text counts by the
+logarithm of its words' summed similarity.
 Spaces between single letters and marks inside words are skipped, as in
 "i d i o t" and "i.d.i.o.t".
 """
@@ -24,10 +26,13 @@ from pyspark.sql import types as T
 from mandi.llm.arrow_text import SPACE, ranges, slices, span_hash, text_bytes, word_spans
 
 LENGTH, DECAY = 4, 0.7
-LANDMARK_BYTES, LANDMARKS = 5, 32
-ALIKE = 0.35  # less similar words say nothing
+PART = 5  # bytes of the strings taken from text without spaces
+ALIKE = 0.5  # less similar words say nothing,
+HELD = 0.8  # nor do words without this share of a landmark's letters
 TELLING = 5.0  # a landmark is so many times as common in toxic texts,
-COMMON = 0.02  # and stands in this share of them
+LEAST_TEXTS = 5  # stands in so many of them,
+CHANCE = 16.0  # and is so unlikely to do so by chance (log-likelihood ratio)
+SAME = 0.9  # a landmark found to this degree in another adds nothing
 # Longer words are taken in pieces that overlap by half.
 PIECE = 24
 # The machine is fitted on this many labelled texts of either class at most.
@@ -56,18 +61,30 @@ def fold(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return data, offsets
 
 
+def word_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every word, long ones in pieces."""
+    starts, ends, parts = word_spans(data, offsets)
+    text = np.repeat(np.arange(len(parts) - 1), np.diff(parts))
+    pieces = 1 + np.maximum(0, -(-(ends - starts - PIECE) // (PIECE // 2)))
+    starts = np.repeat(starts, pieces) + ranges(np.zeros(len(pieces), np.int64), pieces) * (PIECE // 2)
+    return starts, np.minimum(np.repeat(ends, pieces), starts + PIECE), np.repeat(text, pieces)
+
+
 def kernel(strings: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """The subsequence kernel of every string (a row of bytes) with every landmark."""
-    shape = (landmarks.shape[1] + 1, len(strings), len(landmarks))
-    found = np.zeros(shape[1:], np.float32)
+    """The subsequence kernel of every string (a row of bytes) with the landmark in the same row.
+
+    Strings are filled up with 1 and landmarks with 0, which match nothing.
+    """
+    shape = (landmarks.shape[1] + 1, len(strings))
+    found = np.zeros(len(strings), np.float32)
     # part[i][k]: sequences of length i in the string so far and k letters of a landmark.
     part = [np.ones(shape, np.float32), *(np.zeros(shape, np.float32) for _ in range(LENGTH - 1))]
     for j in range(strings.shape[1]):
-        same = [(strings[:, j, None] == landmarks[None, :, k]).astype(np.float32) * np.float32(DECAY**2) for k in range(landmarks.shape[1])]
+        same = (landmarks.T == strings[:, j]) * np.float32(DECAY**2)
         for k in range(LENGTH - 1, landmarks.shape[1]):
             found += same[k] * part[LENGTH - 1][k]
         for i in range(LENGTH - 1, 0, -1):
-            run = np.zeros(shape[1:], np.float32)
+            run = np.zeros(len(strings), np.float32)
             part[i] *= np.float32(DECAY)
             for k in range(i - 1, landmarks.shape[1]):
                 run *= np.float32(DECAY)
@@ -76,6 +93,26 @@ def kernel(strings: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     return found
 
 
+def compare(strings: np.ndarray, landmarks: np.ndarray, norm: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which strings resemble which landmarks, and how much (up to 1), by string."""
+    letters = np.unique(landmarks[landmarks > 0])
+    holds = (landmarks[:, :, None] == letters).sum(1).astype(np.float32)
+    least = HELD * holds.sum(1)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+    for at in range(0, len(strings), 4096):
+        some = strings[at : at + 4096]
+        has = np.zeros((len(some), 256), np.float32)
+        has[np.arange(len(some))[:, None], some] = 1
+        which, landmark = np.nonzero(has[:, letters] @ holds.T >= least)
+        width = int((some[which] != 1).sum(1).max(initial=0))
+        value = np.concatenate([np.zeros(0, np.float32), *(
+            kernel(some[which[i : i + 4096], :width], landmarks[landmark[i : i + 4096]]) for i in range(0, len(which), 4096))])
+        value = np.minimum(value / norm[landmark], 1)
+        near = value >= ALIKE
+        found.append((which[near] + at, landmark[near], value[near]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 @dataclass
 class Machine:
     """Landmarks and what a text's similarity to each of them adds to its margin."""
@@ -89,24 +126,19 @@ class Machine:
 def similarities(data: np.ndarray, offsets: np.ndarray, machine: Machine) -> np.ndarray:
     """For every text and landmark, how much its words resemble it."""
     data, offsets = fold(data, offsets)
-    starts, ends, parts = word_spans(data, offsets)
-    text = np.repeat(np.arange(len(parts) - 1), np.diff(parts))
-    pieces = 1 + np.maximum(0, -(-(ends - starts - PIECE) // (PIECE // 2)))
-    starts = np.repeat(starts, pieces) + ranges(np.zeros(len(pieces), np.int64), pieces) * (PIECE // 2)
-    ends, text = np.minimum(np.repeat(ends, pieces), starts + PIECE), np.repeat(text, pieces)
+    starts, ends, text = word_pieces(data, offsets)
     _, first, which = np.unique(span_hash(data, starts, ends), return_index=True, return_inverse=True)
-    alike = np.zeros((len(first), len(machine.landmarks)), np.float32)
     size = (ends - starts)[first]
-    for length in range(LENGTH - 1, PIECE + 1):
-        own = np.flatnonzero(size == length)
-        for at in (own[i : i + 1024] for i in range(0, len(own), 1024)):
-            words = np.full((len(at), length + 1), 32, np.uint8)
-            words[:, 1:] = data[starts[first[at]][:, None] + np.arange(length)]
-            alike[at] = np.minimum(kernel(words, machine.landmarks) / machine.norm, 1)
-    alike[alike < ALIKE] = 0
+    words = np.ones((len(first), PIECE + 1), np.uint8)
+    words[:, 0] = 32
+    words[np.repeat(np.arange(len(first)), size), 1 + ranges(np.zeros(len(first), np.int64), size)] = data[ranges(starts[first], size)]
+    word, landmark, value = compare(words, machine.landmarks, machine.norm)
+    count = np.bincount(word, minlength=len(first))
+    begin = np.cumsum(count) - count
     result = np.zeros((len(offsets) - 1, len(machine.landmarks)), np.float32)
-    telling = np.flatnonzero(alike.any(1)[which])
-    np.add.at(result, text[telling], alike[which[telling]])
+    telling = np.flatnonzero(count[which])
+    each = ranges(begin[which[telling]], count[which[telling]])
+    np.add.at(result, (np.repeat(text[telling], count[which[telling]]), landmark[each]), value[each])
     return np.log1p(result)
 
 
@@ -115,23 +147,45 @@ def count_landmarks(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             data, offsets = fold(*text_bytes(part.column("text")))
-            if len(data) < LANDMARK_BYTES:
-                continue
+            # So that every word has a space before it, as landmarks do.
+            data, offsets = np.insert(data, offsets[:-1], 32), offsets + np.arange(len(offsets))
             toxic = part.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
-            starts = np.arange(len(data) - LANDMARK_BYTES + 1)
-            text = np.searchsorted(offsets, starts, "right") - 1
-            gram = np.zeros(len(starts), np.int64)
-            inside = starts + LANDMARK_BYTES <= offsets[text + 1]
-            for i in range(LANDMARK_BYTES):
-                letter = data[i : len(starts) + i]
-                gram = gram << 8 | letter
-                inside &= (letter != 32) | (i == 0)
-            pairs = np.unique(np.stack([gram[inside], text[inside]]), axis=1)
-            grams, at = np.unique(pairs[0], return_inverse=True)
-            hits = np.bincount(at, toxic[pairs[1]], len(grams))
-            yield pa.RecordBatch.from_pydict({"gram": pa.array(grams), "toxic": pa.array(hits), "all": pa.array(np.bincount(at, minlength=len(grams)))})
-
-    return texts.mapInArrow(run, "gram long, toxic double, all long").groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
+            starts, ends, text = word_pieces(data, offsets)
+            # Whole words, and short strings from running text without spaces.
+            inner = np.where(ends - starts < PIECE, 0, PIECE + 2 - PART)
+            begin = np.concatenate([ranges(starts - 1, inner), starts - 1])
+            end = np.concatenate([begin[: inner.sum()] + PART, ends])
+            text = np.concatenate([np.repeat(text, inner), text])
+            long = end - begin >= LENGTH
+            begin, end, text = begin[long], end[long], text[long]
+            _, first, which = np.unique(span_hash(data, begin, end), return_index=True, return_inverse=True)
+            pairs = np.unique(which * len(toxic) + text)
+            gram, text = pairs // max(len(toxic), 1), pairs % max(len(toxic), 1)
+            letters = data.tobytes()
+            yield pa.RecordBatch.from_pydict({
+                "gram": pa.array([letters[a:b] for a, b in zip(begin[first], end[first], strict=True)], pa.binary()),
+                "toxic": pa.array(np.bincount(gram, toxic[text], len(first))), "all": pa.array(np.bincount(gram, minlength=len(first)))})
+
+    return texts.mapInArrow(run, "gram binary, toxic double, all long").groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
+
+
+def pick_landmarks(grams: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of the strings that are not found in an earlier one, filled up with 0,
+    their kernels with themselves, and their similarities to each other."""
+    width = max(map(len, grams))
+    rows = np.array([list(x.ljust(width, b"\0")) for x in grams], np.uint8)
+    strings = np.where(rows == 0, np.uint8(1), rows)
+    norm = kernel(strings, rows)
+    picked = []
+    found = np.zeros(len(rows), bool)
+    for i in range(len(rows)):
+        if not found[i]:
+            left = np.flatnonzero(~found)
+            found[left] = kernel(strings[left], np.broadcast_to(rows[i], (len(left), width))) >= SAME * norm[left]
+            picked.append(i)
+    rows, norm = rows[picked], norm[picked]
+    shared = np.stack([kernel(strings[picked], np.broadcast_to(row, rows.shape)) for row in rows])
+    return rows, norm, shared / np.sqrt(norm[:, None] * norm)
 
 
 def train_machine(features: np.ndarray, toxic: np.ndarray, cost: float = 10.0) -> tuple[np.ndarray, float]:
@@ -167,29 +221,22 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, key: str = "doc_id",
     counted = count_landmarks(texts)
     totals = known.groupBy("toxic").count().collect()
     size = {row["toxic"]: min(row["count"], sample) for row in totals}
-    none = Machine(np.zeros((1, LANDMARK_BYTES), np.uint8), np.ones(1), np.zeros(1), -10.0)
+    none = Machine(np.full((1, PART), 32, np.uint8), np.ones(1), np.zeros(1), -10.0)
     if len(size) < 2:
         return none
     rate, other = F.col("toxic") / size[True], (F.col("all") - F.col("toxic")) / size[False]
     telling = rate * F.log((rate + 0.002) / (other + 0.002))
-    best = counted.where((rate > TELLING * other) & (rate > COMMON)).orderBy(telling.desc(), "gram").limit(20 * LANDMARKS).collect()
-    grams = np.array([list(int(row["gram"]).to_bytes(LANDMARK_BYTES, "big")) for row in best], np.uint8).reshape(-1, LANDMARK_BYTES)
-    if not len(grams):
+    both, clean = (size[True] + size[False]) / F.col("all"), F.col("all") - F.col("toxic")
+    ratio = 2 * (F.col("toxic") * F.log(rate * both) + F.when(clean > 0, clean * F.log(other * both)).otherwise(0))
+    apart = (rate > TELLING * other) & (F.col("toxic") >= LEAST_TEXTS) & (ratio > CHANCE)
+    best = counted.where(apart).orderBy(telling.desc(), F.length("gram").desc(), "gram").collect()
+    if not best:
         return none
-    alike = kernel(grams, grams)
-    norm = np.diag(alike)
-    alike = alike / np.sqrt(norm[:, None] * norm)
-    # Neighbouring parts of one word share three letters; one of them will do.
-    picked, used = [], set()
-    for i, gram in enumerate(grams.tolist()):
-        parts = {tuple(gram[k : k + 3]) for k in range(LANDMARK_BYTES - 2)}
-        if len(picked) < LANDMARKS and not parts & used:
-            picked.append(i)
-            used |= parts
+    landmarks, norm, alike = pick_landmarks([bytes(row["gram"]) for row in best])
     # Nyström features: similarities divided by the root of the landmarks' own kernel.
-    value, vector = np.linalg.eigh(alike[np.ix_(picked, picked)].astype(float))
+    value, vector = np.linalg.eigh(alike.astype(float))
     root = vector / np.sqrt(np.maximum(value, 1e-3)) @ vector.T
-    machine = Machine(grams[picked], norm[picked], np.zeros(len(picked)), 0.0)
+    machine = Machine(landmarks, norm, np.zeros(len(landmarks)), 0.0)
     rows = _similarity_rows(texts, machine).toPandas()
     if rows["toxic"].nunique() < 2:
         return none

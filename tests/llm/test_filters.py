@@ -31,6 +31,19 @@ def test_toxicity_finds_insults_with_gaps(spark):
     assert {r.toxicity < 0.5 for r in score_toxicity(docs, alone).collect()} == {True}
 
 
+def test_toxicity_finds_insults_of_a_rare_language(spark):
+    """One toxic text in sixty holds the made-up insult; clean ones hold words that begin alike."""
+    rng = random.Random(9)
+    rows = [(i, f"{sentence(rng, 20)} {'blockhead' if i % 2 else ''} {sentence(rng, 20)}", i % 2) for i in range(1400)]
+    for i in range(1400, 1424):
+        rows.append((i, f"{sentence(rng, 20)} {'schafsnase' if i % 2 else 'schafweide schafstall'} {sentence(rng, 20)}", i % 2))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    machine = fit(docs, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int"), F.lit(True))
+    tries = [f"{sentence(rng, 30)} schafsnase", f"{sentence(rng, 30)} schafweide", f"{sentence(rng, 30)} blockhead", sentence(rng, 30)]
+    scored = score_toxicity(spark.createDataFrame(list(enumerate(tries)), "id long, text string"), machine)
+    assert [int(r.toxicity >= 0.5) for r in scored.orderBy("id").collect()] == [1, 0, 1, 0]
+
+
 def test_quality_counts_and_verdict(spark):
     rng = random.Random(6)
     noise = " ".join("".join(rng.choice("qxzjkvw#%&") for _ in range(7)) for _ in range(80))
