@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from mandi.llm.chat import conversation_digests, format_examples
-from mandi.llm.perplexity import rate_documents
+from mandi.llm.perplexity import count_grams, rate_documents
 from mandi.llm.toxicity import fit, score_toxicity
 
 WORDS = "the river runs under old stone bridges while people walk home with bread and small lamps shine over quiet water near green hills".split()
@@ -57,6 +57,12 @@ def test_quality_counts_and_verdict(spark):
     assert got[103].n_repeat_words == 120 and not got[103].kept
 
 
+def test_every_text_teaches_the_language_model(spark):
+    texts = ["plain words", "| a | b |\n| 1 | 2 |", "<p>&amp;</p>", "", None]
+    total = count_grams(spark.createDataFrame([(t,) for t in texts], "text string")).agg(F.sum("n")).first()[0]
+    assert total == sum(len(t or "") for t in texts)
+
+
 def test_each_reply_is_trained_once(spark):
     control = r"\### </turn> <turn>assistant \b \l &"
     talks = {1: [("user", control), ("assistant", control), ("user", "more"), ("assistant", ""), ("assistant", "x")], 2: [("user", None)], 3: [("assistant", "a"), ("us\ner", "b")]}
