@@ -68,6 +68,16 @@ def apply_batch(batch: DataFrame, base: Tables, out_dir: str, batch_id: int = 0)
          .write.mode("append").parquet(added["txn_fact"]))
 
 
+def _patterns(spark: SparkSession, folder: str, name: str) -> str:
+    """A path pattern for ``name`` in a folder and in its sub-folders of any depth."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    levels = [name]
+    while files.globStatus(path(f"{folder}/{'*/' * len(levels)}*")):
+        levels.append("*/" * len(levels) + name)
+    return f"{folder}/{{{','.join(levels)}}}"
+
+
 def incremental_load(
     spark: SparkSession,
     data_dir: str,
@@ -79,15 +89,15 @@ def incremental_load(
 
     ``landing_dir`` defaults to ``data_dir``. Files matching ``landing_glob``,
     and the part files of folders matching it, are picked up in it and in its
-    sub-folders (such as one per landing day). Running again with the same
+    sub-folders of any depth (such as year, month and day). Running again with the same
     ``out_dir`` processes only files that arrived since. Returns the rows
     added per table.
     """
     out_dir = (out_dir or run_folder(spark, "incremental_load")).rstrip("/")
     base = Tables(spark, data_dir)
     schema = spark.read.parquet(table_path(data_dir, LANDING)).schema
-    lines = (spark.readStream.schema(schema)
-             .parquet(f"{(landing_dir or data_dir).rstrip('/')}/{{{landing_glob},*/{landing_glob}}}"))
+    lines = (spark.readStream.schema(schema).option("recursiveFileLookup", True)
+             .parquet(_patterns(spark, (landing_dir or data_dir).rstrip("/"), landing_glob)))
     query = (lines.writeStream
              .foreachBatch(lambda batch, number: apply_batch(batch, base, out_dir, number))
              .option("checkpointLocation", f"{out_dir}/_stream_checkpoint")

@@ -97,6 +97,16 @@ def test_incremental_load_reads_folders_of_part_files(spark, tiny_dir, scratch):
     assert {r.table_name: r.rows_added for r in rows}["txn_fact"] > 0
 
 
+def test_incremental_load_reads_dated_folder_trees(spark, tiny_dir, scratch):
+    lines = spark.read.parquet(table_path(tiny_dir, LANDING)).coalesce(1)
+    even = F.crc32("transaction_id") % 2 == 0
+    lines.where(even).write.parquet(f"{scratch}/tree/2025/01/03/{LANDING}.parquet")
+    lines.where(~F.coalesce(even, F.lit(False))).write.parquet(f"{scratch}/tree/{LANDING}_late.parquet/part=1")
+    rows = incremental_load(spark, tiny_dir, f"{scratch}/out", landing_dir=f"{scratch}/tree").collect()
+    direct = incremental_load(spark, tiny_dir, f"{scratch}/direct").collect()
+    assert sorted(rows) == sorted(direct)
+
+
 def test_a_batch_that_runs_again_changes_no_table(spark, tiny_dir, scratch):
     tables = Tables(spark, tiny_dir)
 
