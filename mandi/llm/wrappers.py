@@ -1,6 +1,7 @@
 """Extract the main text of web pages with wrappers inferred for each host.
 
-A page becomes a stream of tokens: its block elements and text slots. Repeated
+A page becomes a stream of tokens: its block elements and text slots. A slot
+carries its path, so that texts of different elements never align. Repeated
 neighbouring groups of tokens fold into one repeated group. The streams of a
 host are then aligned one after another; what one of them lacks turns into an
 optional group. The result is a regular expression without unions that covers
@@ -77,7 +78,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
 
 def is_closed(group: list) -> bool:
     """Whether a group closes what it opens."""
-    tags = [t for t in group if isinstance(t, str) and t != SLOT]
+    tags = [t for t in group if isinstance(t, str) and t[0] != SLOT]
     return not tags or (tags[0][0] != "/" and 2 * sum(t[0] == "/" for t in tags) == len(tags))
 
 
@@ -90,7 +91,7 @@ def fold(tokens: list) -> list:
             j = i + size
             while len(group) == size and tokens[j : j + size] == group:
                 j += size
-            if j > i + size and group != [SLOT] and is_closed(group):
+            if j > i + size and (size > 1 or group[0][0] != SLOT) and is_closed(group):
                 done.append(("+", *(group[0][1:] if size == 1 and group[0][0] == "+" else group)))
                 i = j
             else:
@@ -126,25 +127,14 @@ def align(wrapper: list, tokens: list) -> list:
     return merged
 
 
-def slots(wrapper: Iterable, path: tuple = ()) -> set[tuple]:
+def slots(wrapper: Iterable) -> set[tuple]:
     """The element paths of a wrapper's text slots."""
     found: set[tuple] = set()
-
-    def walk(tokens: Iterable) -> None:
-        nonlocal path
-        for token in tokens:
-            if isinstance(token, tuple):
-                walk(token[1:])
-            elif token == SLOT:
-                found.add(path)
-            elif token[0] == "/":
-                own = [x.partition(".")[0] for x in path]
-                if token[1:] in own:
-                    path = path[: len(own) - 1 - own[::-1].index(token[1:])]
-            else:
-                path = (*path, token)
-
-    walk(wrapper)
+    for token in wrapper:
+        if isinstance(token, tuple):
+            found |= slots(token[1:])
+        elif token[0] == SLOT:
+            found.add(tuple(token[1:].split("/")))
     return found
 
 
@@ -163,7 +153,13 @@ def main_slots(wrapper: list) -> list[str]:
 
 
 def _stream(page: str) -> list[str]:
-    return [kind for kind, _ in blocks(page)]
+    """The page's block tags and slots, each slot with its path."""
+    tokens, path = [], ""
+    for kind, value in blocks(page):
+        if kind != SLOT:
+            path = value
+        tokens.append(SLOT + path if kind == SLOT else kind)
+    return tokens
 
 
 def infer(pages: DataFrame, page: str = "html") -> DataFrame:

@@ -18,6 +18,13 @@ def test_main_text(spark):
     assert extract(pages.limit(0)).collect() == []
 
 
+def test_pages_of_one_host_may_differ_in_structure(spark):
+    bodies = ["<p>one</p>", "<pre>two</pre>", "<blockquote>three</blockquote>", "<ul><li>four</li></ul>", "<ol><li>five</li></ol><p>six</p>"]
+    rows = [(i, "http://x.org/", f"<nav>Menu</nav><article><h1>Head</h1>{body}</article>") for i, body in enumerate(bodies)]
+    got = extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in got] == ["Head\none", "Head\ntwo", "Head\nthree", "Head\nfour", "Head\nfive\nsix"]
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     page = lambda n, *more: fold(["ul", *["li", "#", "/li"] * n, "/ul", *more])
     item = ("+", "li", "#", "/li")
