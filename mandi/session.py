@@ -68,10 +68,30 @@ def intermediate_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _STORED.reset(token)
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for path in stored:
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(conf).delete(folder, True)
+        _remove(spark, stored)
+
+
+@contextlib.contextmanager
+def stored_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Store ``df`` as ``materialize`` does and remove the table when the block ends.
+
+    For loops that replace one stored table by the next: an ``ExitStack`` for
+    each round keeps a table until its successor is written.
+    """
+    path = run_folder(df.sparkSession, label)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.parquet(path)
+    finally:
+        _remove(df.sparkSession, [path])
+
+
+def _remove(spark: SparkSession, made: list[str]) -> None:
+    """Delete folders that this run made itself."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in made:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
 
 
 def spread_if_narrow(df: DataFrame) -> DataFrame:
