@@ -261,7 +261,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("learned", T.BooleanType()),
                            *T.StructType.fromDDL(", ".join(kinds))])
     blocks = in_blocks(texts, shards)
-    return with_answers(blocks, answers(asked_by_block(blocks, _ask, shards), solve), use, schema)
+    return with_answers(blocks, answers(asked_by_block(blocks, _ask, shards), solve, shards), use, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,12 @@ a third of all texts hold is thus one entry per block, not a hot group.
 
 Keys are unsigned 64-bit numbers, spread evenly over their range. Shards own
 equal parts of that range.
+
+A block sends rows to FAN shards at most. If there are more blocks than that,
+the keys of FAN blocks are merged first and then cut into finer shards, level by
+level, and the answers go back the same way. A level has as many rows and as
+much data as the one before, so the exchange grows in proportion to the corpus
+(times the levels: one up to 1.5 GB of text, two up to 100 GB, four up to 400 TB).
 """
 
 from __future__ import annotations
@@ -21,14 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.taskcontext import TaskContext
 
 from mandi.llm.arrow_text import slices
 
 BLOCK_BYTES = 24 << 20
+FAN = 64  # a power of two, so that parts of the key range nest
 BLOCK = "__block"
 
 ASKED = "kind int, shard int, block int, keys binary, counts binary"
-ANSWERS = "block int, kind int, keys binary, values binary"
+ANSWERS = "block int, kind int, shard int, keys binary, values binary"
 
 Ask = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray, np.ndarray]]]
 
@@ -95,36 +103,52 @@ def in_blocks(texts: DataFrame, blocks: int) -> DataFrame:
     return texts.withColumn(BLOCK, block).repartition(blocks, BLOCK)
 
 
-def _asked(table: pa.Table, block: int, ask: Ask, shards: int) -> pa.Table:
-    found: dict[int, list] = {}
-    for part in slices(table.combine_chunks().to_batches()):
-        for kind, keys, counts in ask(part):
-            found.setdefault(kind, []).append((keys, counts))
-    edges = np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
-    rows = []
-    for kind, parts in found.items():
-        keys, counts = _joined(parts)
+def _edges(first: int, parts: int, whole: int) -> np.ndarray:
+    """Where ``parts`` shards from ``first`` on begin, but for the first, of ``whole`` equal ones.
+
+    Keys that agree in their first 16 bits stay together.
+    """
+    return np.array([((first + i << 16) // whole) << 48 if whole <= 1 << 16 else (first + i << 64) // whole for i in range(1, parts)], np.uint64)
+
+
+def _rows(found: list[tuple[int, np.ndarray, np.ndarray]], block: int, first: int, parts: int, whole: int) -> pa.Table:
+    """Cut sorted keys into one row for each shard."""
+    rows, edges = [], _edges(first, parts, whole)
+    for kind, keys, counts in found:
         cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-        rows += [(kind, i, block, pack_keys(keys[a:b]), pack(counts[a:b].astype(np.uint32)))
+        small = np.uint32 if not len(counts) or counts.max() < 1 << 32 else np.uint64
+        rows += [(kind, first + i, block, pack_keys(keys[a:b]), pack(counts[a:b].astype(small)))
                  for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
     kinds = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
     columns = zip(*rows, strict=True) if rows else [[]] * 5
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["kind", "shard", "block", "keys", "counts"])
 
 
-def asked_by_block(blocks: DataFrame, ask: Ask, shards: int) -> DataFrame:
-    """The keys that each block asks about.
+def _asked(table: pa.Table, block: int, ask: Ask, shards: int) -> pa.Table:
+    found: dict[int, list] = {}
+    for part in slices(table.combine_chunks().to_batches()):
+        for kind, keys, counts in ask(part):
+            found.setdefault(kind, []).append((keys, counts))
+    return _rows([(kind, *_joined(parts)) for kind, parts in found.items()], block, 0, shards, shards)
+
+
+def asked_by_block(blocks: DataFrame, ask: Ask, count: int) -> DataFrame:
+    """The keys that each of ``count`` blocks asks about.
 
     ``ask`` gets some whole texts at a time and gives kinds, sorted keys and counts.
     """
+    shards = min(count, FAN)
+
     def run(table: pa.Table) -> pa.Table:
         return _asked(table, table.column(BLOCK)[0].as_py(), ask, shards)
 
     return blocks.groupBy(BLOCK).applyInArrow(run, ASKED)
 
 
-def asked_again(blocks: DataFrame, replies: DataFrame, ask: Callable, shards: int) -> DataFrame:
+def asked_again(blocks: DataFrame, replies: DataFrame, ask: Callable, count: int) -> DataFrame:
     """What each block asks next; ``ask`` also gets the answers so far, by kind."""
+    shards = min(count, FAN)
+
     def run(texts: pa.Table, replies: pa.Table) -> pa.Table:
         found = _answered(replies)
         return _asked(texts, texts.column(BLOCK)[0].as_py(), lambda part: ask(part, found), shards)
@@ -132,19 +156,46 @@ def asked_again(blocks: DataFrame, replies: DataFrame, ask: Callable, shards: in
     return blocks.groupBy(BLOCK).cogroup(replies.groupBy("block")).applyInArrow(run, ASKED)
 
 
-def asked_by_batch(texts: DataFrame, ask: Ask, shards: int) -> DataFrame:
-    """The same keys and counts from texts that aren't in blocks, for totals."""
+def asked_by_batch(texts: DataFrame, ask: Ask, count: int) -> DataFrame:
+    """The same keys and counts from texts that aren't in blocks, for totals.
+
+    Each shard gets rows from FAN of the ``count`` pieces at most, merged ones if there are more.
+    """
+    shards = min(count, FAN)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        number = TaskContext.get().partitionId()
         for batch in batches:
             held.append(batch)
             if sum(x.nbytes for x in held) > BLOCK_BYTES:
-                yield from _asked(pa.Table.from_batches(held), 0, ask, shards).to_batches()
-                held = []
+                yield from _asked(pa.Table.from_batches(held), number % count, ask, shards).to_batches()
+                held, number = [], number + 1
         if held:
-            yield from _asked(pa.Table.from_batches(held), 0, ask, shards).to_batches()
+            yield from _asked(pa.Table.from_batches(held), number % count, ask, shards).to_batches()
+
+    asked, cuts = texts.mapInArrow(run, ASKED), shards
+    while count > FAN:
+        asked, count, cuts = _fewer(_with_asker(asked), cuts), math.ceil(count / FAN), cuts * FAN
+    return asked
+
+
+def _with_asker(asked: DataFrame) -> DataFrame:
+    return asked.withColumn("asker", F.floor(F.col("block") / FAN).cast("int"))
+
 
-    return texts.mapInArrow(run, ASKED)
+def _fewer(asked: DataFrame, cuts: int) -> DataFrame:
+    """Merge what FAN blocks ask of a shard, and cut it into FAN finer shards.
+
+    ``cuts``: the number of shards so far.
+    """
+    fan = FAN
+
+    def run(table: pa.Table) -> pa.Table:
+        first, block = table.column("shard")[0].as_py() * fan, table.column("asker")[0].as_py()
+        return _rows([merged(table)[:3]], block, first, fan, cuts * fan)
+
+    return asked.groupBy("kind", "shard", "asker").applyInArrow(run, ASKED)
 
 
 def _joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -167,23 +218,37 @@ def merged(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray, list[np.ndarra
     return table.column("kind")[0].as_py(), *_joined(list(zip(asked, counts, strict=True))), asked
 
 
-def answers(asked: DataFrame, solve: Callable[[int, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Answer every block. ``solve(kind, keys, counts)`` gets a shard's keys with
-    their total counts and returns the keys worth an answer, in order, and a
-    value for each; a block gets those it asked about."""
+def _replies(table: pa.Table, asked: list[np.ndarray], found: np.ndarray, values: np.ndarray) -> pa.Table:
+    """Give each row of ``table`` the values of the keys it asked about."""
+    rows = []
+    for own in asked:
+        at = np.minimum(np.searchsorted(found, own), max(len(found) - 1, 0))
+        hit = found[at] == own if len(found) else np.zeros(len(own), bool)
+        rows.append((pack_keys(own[hit]), pack(values[at[hit]])))
+    return pa.table([*(table.column(x) for x in ("block", "kind", "shard")), pa.array([x[0] for x in rows], pa.binary()),
+                     pa.array([x[1] for x in rows], pa.binary())], names=["block", "kind", "shard", "keys", "values"])
+
+
+def answers(asked: DataFrame, solve: Callable[[int, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], count: int, cuts: int = 0) -> DataFrame:
+    """Answer every one of ``count`` blocks. ``solve(kind, keys, counts)`` gets a
+    shard's keys with their total counts and returns the keys worth an answer, in
+    order, and a value for each; a block gets those it asked about."""
     def run(table: pa.Table) -> pa.Table:
         kind, keys, counts, asked = merged(table)
-        found, values = solve(kind, keys, counts)
-        rows = []
-        for own in asked:
-            at = np.minimum(np.searchsorted(found, own), max(len(found) - 1, 0))
-            hit = found[at] == own if len(found) else np.zeros(len(own), bool)
-            rows.append((pack_keys(own[hit]), pack(values[at[hit]])))
-        return pa.table({
-            "block": table.column("block"), "kind": pa.array([kind] * len(rows), pa.int32()),
-            "keys": pa.array([x[0] for x in rows], pa.binary()), "values": pa.array([x[1] for x in rows], pa.binary())})
-
-    return asked.groupBy("kind", "shard").applyInArrow(run, ANSWERS)
+        return _replies(table, asked, *solve(kind, keys, counts))
+
+    if count <= FAN:
+        return asked.groupBy("kind", "shard").applyInArrow(run, ANSWERS)
+    cuts = cuts or FAN
+    asked = _with_asker(asked)
+    finer = answers(_fewer(asked, cuts), solve, math.ceil(count / FAN), cuts * FAN)
+
+    def hand_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+        found = _answered(replies).get(asked.column("kind")[0].as_py(), (np.zeros(0, np.uint64), np.zeros(0)))
+        return _replies(asked, [unpack_keys(x) for x in asked.column("keys").to_pylist()], *found)
+
+    wide = finer.withColumn("shard", F.floor(F.col("shard") / FAN).cast("int"))
+    return asked.groupBy("kind", "shard", "asker").cogroup(wide.groupBy("kind", "shard", "block")).applyInArrow(hand_back, ANSWERS)
 
 
 def _answered(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:

@@ -185,8 +185,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) ->
     schema = T.StructType([*docs.schema, *(T.StructField(name, T.LongType()) for name in added)])
     shards = count_blocks(docs, text)
     blocks = in_blocks(docs, shards)
-    shared = answers(asked_by_block(blocks, ask_symbols, shards), repeated)
-    again = answers(asked_again(blocks, shared, ask_windows, shards), repeated)
+    shared = answers(asked_by_block(blocks, ask_symbols, shards), repeated, shards)
+    again = answers(asked_again(blocks, shared, ask_windows, shards), repeated, shards)
     return with_answers(blocks, again, use, schema)
 
 
