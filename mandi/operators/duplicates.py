@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandi.functions.text import null_if_missing, read_number, strip
@@ -92,34 +92,21 @@ def summarise_duplicates(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD)
         F.sum("group_size").cast("bigint").alias("count"))
 
 
-def drop_error_groups(
-    lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD, removed: Observation | None = None
-) -> DataFrame:
+def error_groups(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD) -> DataFrame:
+    """The complete keys that 2 to ``bulk_threshold - 1`` lines share."""
+    sizes = _group_sizes(with_duplicate_key(lines).where(_complete_key()))
+    return sizes.where((F.col("group_size") >= 2) & (F.col("group_size") < bulk_threshold)).select(*_KEY)
+
+
+def drop_error_groups(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD) -> DataFrame:
     """All lines except every line of a complete-key group of 2 to
-    ``bulk_threshold - 1`` lines; columns unchanged.
+    ``bulk_threshold - 1`` lines; columns unchanged."""
+    return (with_duplicate_key(lines).join(error_groups(lines, bulk_threshold), list(_KEY), "left_anti")
+            .select(*lines.columns))
 
-    With ``removed``, the number of dropped lines is observed on the (small)
-    branch of error groups while the result is computed.
-    """
-    keyed = with_duplicate_key(lines)
-    error_groups = _group_sizes(keyed.where(_complete_key())).where(
-        (F.col("group_size") >= 2) & (F.col("group_size") < bulk_threshold))
-    if removed is not None:
-        error_groups = error_groups.observe(
-            removed, F.coalesce(F.sum("group_size"), F.lit(0)).cast("bigint").alias("rows"))
-    return keyed.join(error_groups.select(*_KEY), list(_KEY), "left_anti").select(*lines.columns)
-
-
-def drop_error_groups_counted(
-    lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD
-) -> tuple[DataFrame, Observation, Observation]:
-    """As :func:`drop_error_groups`, with observed counts of removed and kept
-    lines (lines in = removed + kept).
-
-    The counts are filled in by whatever action runs the result (for example
-    its write), so reporting them costs no extra pass.
-    """
-    removed, kept_count = Observation("lines_removed"), Observation("lines_kept")
-    kept = drop_error_groups(lines, bulk_threshold, removed).observe(
-        kept_count, F.count(F.lit(1)).alias("rows"))
-    return kept, removed, kept_count
+
+def mark_error_groups(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD, mark: str = "is_error") -> DataFrame:
+    """Add whether :func:`drop_error_groups` would drop the line."""
+    marked = with_duplicate_key(lines).join(
+        error_groups(lines, bulk_threshold).withColumn(mark, F.lit(True)), list(_KEY), "left")
+    return marked.select(*lines.columns, F.coalesce(mark, F.lit(False)).alias(mark))

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from mandi.operators import duplicates
 from mandi.operators import warehouse as wh
-from mandi.operators.landing import FILE_ORDER
+from mandi.operators.landing import FILE_ORDER, with_reader_nulls
 from mandi.operators.pipeline import clean_orders
-from mandi.session import intermediate_tables, materialize, run_folder
-from mandi.sources.tables import Tables
+from mandi.session import intermediate_tables, materialize, run_folder, spread_if_narrow
+from mandi.sources.csv_lines import read_numbered_csv
+from mandi.sources.export import CATALOG_SCHEMA, EXPORT_SCHEMA
+from mandi.sources.tables import CATALOG_FEED, LANDING, Tables
 
 CLEAN_TABLE = "txn_clean"
 
@@ -47,7 +49,7 @@ def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   copy_fact: bool = True) -> DataFrame:
+                   copy_fact: bool = True, tables: Tables | None = None) -> DataFrame:
     """Build the next version of the star schema in foreign-key order:
     products (catalog merge), calendar, customers, then transactions.
 
@@ -62,9 +64,11 @@ def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     accepted transactions are written, to ``txn_fact_added``; the new
     version's fact table is then the existing one plus that folder (the same
     layout as the incremental load), and no existing row is copied.
+
+    ``tables`` reads the inputs from elsewhere than ``data_dir``.
     """
     out_dir = (out_dir or run_folder(spark, "load_warehouse")).rstrip("/")
-    t = Tables(spark, data_dir)
+    t = tables or Tables(spark, data_dir)
     fact_table = "txn_fact" if copy_fact else "txn_fact_added"
     paths = {name: f"{out_dir}/{name}" for name in (
         CLEAN_TABLE, "product_dim", "product_rejects", "time_dim", "customer_dim", fact_table,
@@ -98,6 +102,39 @@ def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _counts(spark, paths)
 
 
+class CsvInputs(Tables):
+    """The warehouse tables of ``data_dir``, with landing lines and catalog feed
+    that were read from CSV files and stored in ``stored``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, stored: str):
+        super().__init__(spark, data_dir)
+        self.stored = stored
+
+    @property
+    def landing(self) -> DataFrame:
+        return spread_if_narrow(self.spark.read.parquet(f"{self.stored}/{LANDING}"))
+
+    @property
+    def catalog_feed(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.stored}/{CATALOG_FEED}")
+
+
+def load_csv_files(spark: SparkSession, export: str, catalog: str, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the warehouse from CSV files: the order export and the catalog feed.
+
+    Both are read once and stored in ``<out_dir>/files``, lines numbered in file
+    order and missing-value tokens turned into NULL. Then :func:`load_warehouse` adds
+    them to the tables of ``data_dir`` and writes the new version to ``out_dir``. Loading
+    the same files on top of that adds nothing. Returns the stored landing lines.
+    """
+    out_dir = (out_dir or run_folder(spark, "load_csv_files")).rstrip("/")
+    lines = write_table(with_reader_nulls(read_numbered_csv(spark, export, EXPORT_SCHEMA)), f"{out_dir}/files/{LANDING}")
+    feed = read_numbered_csv(spark, catalog, CATALOG_SCHEMA).drop("src_file", "ingest_ts")
+    write_table(feed.withColumnRenamed("src_row", "feed_seq"), f"{out_dir}/files/{CATALOG_FEED}")
+    load_warehouse(spark, data_dir, out_dir, tables=CsvInputs(spark, data_dir, f"{out_dir}/files"))
+    return lines
+
+
 def validate_fact_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the fact table into valid rows (``txn_fact_valid``) and rows
     with their broken rules (``txn_fact_rejects``); valid + rejected rows =
@@ -155,9 +192,10 @@ def store_without_error_duplicates(spark: SparkSession, data_dir: str, out_dir:
     """Store the landing lines without those of small duplicate groups, and
     ``line_counts`` (lines in, removed and out). Returns the stored lines."""
     out_dir = (out_dir or run_folder(spark, "without-duplicates")).rstrip("/")
-    lines, removed, kept = duplicates.drop_error_groups_counted(Tables(spark, data_dir).landing)
-    stored = write_table(lines, f"{out_dir}/txn_raw")
-    gone, out = removed.get["rows"], kept.get["rows"]
-    counts = spark.createDataFrame([(gone + out, gone, out)], "lines_in long, removed long, lines_out long")
+    landing = Tables(spark, data_dir).landing
+    stored = write_table(duplicates.drop_error_groups(landing), f"{out_dir}/txn_raw")
+    # Counts of whole Parquet tables come from their footers.
+    before, after = landing.count(), stored.count()
+    counts = spark.createDataFrame([(before, before - after, after)], "lines_in long, removed long, lines_out long")
     write_table(counts, f"{out_dir}/line_counts")
     return stored

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from mandi.operators import warehouse as wh
@@ -78,6 +79,16 @@ def _patterns(spark: SparkSession, folder: str, name: str) -> str:
     return f"{folder}/{{{','.join(levels)}}}"
 
 
+def landing_stream(spark: SparkSession, schema: StructType, folder: str, name: str = f"{LANDING}*.parquet",
+                   files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files that match ``name``, and the part files of folders that
+    match it, from a folder and its sub-folders of any depth."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(_patterns(spark, folder.rstrip("/"), name))
+
+
 def incremental_load(
     spark: SparkSession,
     data_dir: str,
@@ -96,8 +107,7 @@ def incremental_load(
     out_dir = (out_dir or run_folder(spark, "incremental_load")).rstrip("/")
     base = Tables(spark, data_dir)
     schema = spark.read.parquet(table_path(data_dir, LANDING)).schema
-    lines = (spark.readStream.schema(schema).option("recursiveFileLookup", True)
-             .parquet(_patterns(spark, (landing_dir or data_dir).rstrip("/"), landing_glob)))
+    lines = landing_stream(spark, schema, landing_dir or data_dir, landing_glob)
     query = (lines.writeStream
              .foreachBatch(lambda batch, number: apply_batch(batch, base, out_dir, number))
              .option("checkpointLocation", f"{out_dir}/_stream_checkpoint")

@@ -38,10 +38,10 @@ def test_classify_and_drop(spark):
               for r in duplicates.classify_duplicate_lines(lines).collect()}
     assert labels == {"C2": (2, duplicates.DATA_ERROR), "C4": (4, duplicates.DATA_ERROR),
                       "C5": (5, duplicates.GENUINE_BULK), "C7": (7, duplicates.GENUINE_BULK)}
-    kept, removed, kept_count = duplicates.drop_error_groups_counted(lines)
-    kept_customers = sorted(r.customer_id for r in kept.collect())
+    kept_customers = sorted(r.customer_id for r in duplicates.drop_error_groups(lines).collect())
     assert kept_customers == sorted(["C1"] + ["C5"] * 5 + ["C7"] * 7 + ["NA"] * 3)
-    assert removed.get["rows"] == 6 and kept_count.get["rows"] == 16
+    marked = duplicates.mark_error_groups(lines).where("is_error").collect()
+    assert sorted(r.customer_id for r in marked) == ["C2"] * 2 + ["C4"] * 4
     summary = {r.duplicate_type: r["count"] for r in duplicates.summarise_duplicates(lines).collect()}
     assert summary == {duplicates.DATA_ERROR: 6, duplicates.GENUINE_BULK: 12}
 
