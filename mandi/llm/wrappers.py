@@ -9,8 +9,8 @@ every page of the host: its wrapper. Slots of the wrapper inside the article
 hold main text, unless an element in between is a menu, notice, advert, form,
 comment section or the like. The pages are read by the slots so chosen.
 
-Only different streams are gathered for a host, first in parts, so a host may
-have any number of pages.
+Only different streams are gathered for a host, a bounded number at a time, so a
+host may have any number of pages and of page structures.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from mandi.session import materialize
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements that set text within a block.
@@ -39,9 +39,28 @@ ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr
 # Elements and words in class names, ids and roles that mark what surrounds an article.
 ASIDE = frozenset("nav header footer aside form button dialog menu head".split())
 ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header menu nav navigation newsletter notice popup promo related respond share sharing sidebar social sponsor sponsored subscribe".split())
+# What may stand beside such a word in a name ("ad-box", "site-footer" but not "has-sidebar", "share-price").
+LAYOUT = frozenset("area bar block box buttons container content form inner item items left link links list main outer page post right section site slot text title top unit widget wrap wrapper".split())
 ARTICLE = frozenset(("article", "main"))
 SLOT = "#"
-PARTS, LONGEST_GROUP = 64, 24
+GATHERED = 64  # streams or wrappers that one task aligns
+
+
+def aside_names(tag: str, attributes: str) -> list[str]:
+    """The words in an element's names that mark it as no part of the main text.
+
+    The page as a whole and articles are never marked.
+    """
+    found = set()
+    if tag in ARTICLE or tag in ("html", "body"):
+        return []
+    for value in NAMES.findall(attributes):
+        for name in "".join(value).lower().split():
+            words = re.findall("[a-z]+", name)
+            asides = ASIDE_NAMES.intersection(words)
+            if asides and LAYOUT.union(asides).issuperset(words):
+                found |= asides
+    return sorted(found)
 
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:
@@ -71,8 +90,7 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         else:
             while path and path[-1].partition(".")[0] in ENDS.get(name, {"p"}):
                 yield "/" + path.pop().partition(".")[0], "/".join(path)
-            names = sorted({w for x in NAMES.findall(found[4]) for w in re.findall("[a-z]+", "".join(x).lower())} & ASIDE_NAMES)
-            path.append(".".join([name, *names]))
+            path.append(".".join([name, *aside_names(name, found[4])]))
             yield path[-1], "/".join(path)
 
 
@@ -82,9 +100,22 @@ def is_closed(group: list) -> bool:
     return not tags or (tags[0][0] != "/" and 2 * sum(t[0] == "/" for t in tags) == len(tags))
 
 
+def repeating(tokens: list, size: int) -> bool:
+    """Whether some group of ``size`` tokens is followed by an equal one."""
+    run = 0
+    for a, b in zip(tokens, tokens[size:], strict=False):
+        run = run + 1 if a == b else 0
+        if run == size:
+            return True
+    return False
+
+
 def fold(tokens: list) -> list:
     """Turn neighbouring equal groups into one repeated group, short ones first."""
-    for size in range(1, LONGEST_GROUP + 1):
+    size = 0
+    while 2 * (size := size + 1) <= len(tokens):
+        if not repeating(tokens, size):
+            continue
         done, i = [], 0
         while i < len(tokens):
             group = tokens[i : i + size]
@@ -146,10 +177,8 @@ def is_main(path: Iterable[str]) -> bool:
 
 
 def main_slots(wrapper: list) -> list[str]:
-    """Paths of the main text; those inside articles if the wrapper has any."""
-    found = [p for p in slots(wrapper) if is_main(p)]
-    inside = [p for p in found if any(x.partition(".")[0] in ARTICLE for x in p)]
-    return sorted("/".join(p) for p in inside or found)
+    """Paths of the slots that can hold main text."""
+    return sorted("/".join(p) for p in slots(wrapper) if is_main(p))
 
 
 def _stream(page: str) -> list[str]:
@@ -180,19 +209,27 @@ def infer(pages: DataFrame, page: str = "html") -> DataFrame:
 
     kinds = "host string, wrapper string, main array<string>"
     found = pages.select("host", F.col(page).alias("page")).mapInPandas(streams, "host string, wrapper string").distinct()
-    parts = found.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)).alias("part")).applyInPandas(merge, kinds)
-    return parts.groupBy("host").applyInPandas(merge, kinds)
+    while True:
+        found = materialize(found, "page-structures")
+        counts = found.groupBy("host").agg(F.count("*").alias("n"))
+        if (counts.agg(F.max("n")).first()[0] or 0) <= GATHERED:
+            return found.groupBy("host").applyInPandas(merge, kinds)
+        # About half as many to a part as a task may get, since hashes deal them out unevenly.
+        part = F.pmod(F.xxhash64("wrapper"), F.ceil(2 * F.col("n") / GATHERED))
+        found = found.join(counts, "host").groupBy("host", part.alias("part")).applyInPandas(merge, kinds).select("host", "wrapper")
 
 
 def main_text(page: str, main: set[str]) -> str:
-    """The texts in the given slots, a line for each block."""
+    """The texts in the given slots, a line for each block; only those inside
+    articles if the page has any there."""
     lines, path = [], ""
     for kind, value in blocks(page):
         if kind != SLOT:
             path = value
         elif path in main:
-            lines.append(value)
-    return "\n".join(lines)
+            lines.append((any(x.partition(".")[0] in ARTICLE for x in path.split("/")), value))
+    inside = any(x for x, _ in lines)
+    return "\n".join(value for x, value in lines if x or not inside)
 
 
 def extract(pages: DataFrame, url: str = "url", page: str = "html", text: str = "text") -> DataFrame:
