@@ -40,12 +40,16 @@ FLAG_COLUMNS = ("is_prime_member", "is_prime_eligible", "is_festival_sale")
 
 
 def clean_orders(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD,
-                 checkpoint: bool = True) -> DataFrame:
+                 checkpoint: bool = True, medians: bool = True) -> DataFrame:
     """Cleaned order lines with typed columns plus ``corrected_price``;
     lineage columns (``src_file``, ``src_row``, ``ingest_ts``) are kept.
 
     With ``checkpoint`` (the default) the de-duplicated lines are stored once
     under ``spark.checkpoint.dir``; without it the plan stays fully lazy.
+
+    Without ``medians``, prices aren't corrected (there is no ``corrected_price``) and
+    missing ratings stay missing. For results that use neither, this saves the
+    search for each product's median.
     """
     df = with_reader_nulls(lines)
     df = df.withColumns({
@@ -65,10 +69,11 @@ def clean_orders(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD,
     stats = {
         "delivery_days": mean_row(stored, "delivery_days"),
         "customer_age_group": mode_row(stored, "customer_age_group"),
-        "customer_rating": median_row(stored, "customer_rating"),
     }
-    df = correct_decimal_shift(df, "original_price_inr", "product_id", "corrected_price",
-                               medians_from=stored)
+    if medians:
+        stats["customer_rating"] = median_row(stored, "customer_rating")
+        df = correct_decimal_shift(df, "original_price_inr", "product_id", "corrected_price",
+                                   medians_from=stored)
     df = c.standardise_payment(df, "payment_method")
     df = df.withColumns({
         "delivery_charges": F.coalesce(read_number(strip(F.col("delivery_charges"))), F.lit(0.0)),
@@ -81,4 +86,5 @@ def clean_orders(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD,
     for column, stat in stats.items():
         df = fill(df, column, stat)
     df = df.withColumn("order_date", c.parse_order_date("order_date"))
-    return df.select(*LANDING_TEXT_COLUMNS, "corrected_price", *LANDING_LINEAGE_COLUMNS)
+    corrected = ["corrected_price"] if medians else []
+    return df.select(*LANDING_TEXT_COLUMNS, *corrected, *LANDING_LINEAGE_COLUMNS)

@@ -25,6 +25,7 @@ from mandi.plans.marts import (
     with_calendar,
     with_customers,
 )
+from mandi.session import materialize
 from mandi.sources.tables import Tables
 
 NO_FESTIVAL = "No Festival"
@@ -75,7 +76,7 @@ def rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per (year, payment method) on the full grid (0 when none)."""
     kept = sales_by_date(Tables(spark, data_dir)).where(F.col("payment_method").isNotNull())
-    cells = kept.groupBy("year", "payment_method").agg(F.count(F.lit(1)).alias("n"))
+    cells = materialize(kept.groupBy("year", "payment_method").agg(F.count(F.lit(1)).alias("n")), "grid-cells")
     methods = cells.select("payment_method").distinct()
     grid = with_each_year(methods, cells)
     return grid.join(cells, ["year", "payment_method"], "left").select(
@@ -259,7 +260,7 @@ def product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly sales per (brand, subcategory) on the full grid (0 when none)."""
     kept = product_mart(Tables(spark, data_dir)).where(
         F.col("brand").isNotNull() & F.col("subcategory").isNotNull())
-    cells = kept.groupBy("brand", "subcategory", "year").agg(F.sum("corrected_price").alias("s"))
+    cells = materialize(kept.groupBy("brand", "subcategory", "year").agg(F.sum("corrected_price").alias("s")), "grid-cells")
     pairs = cells.select("brand", "subcategory").distinct()
     grid = with_each_year(pairs, cells)
     return grid.join(cells, ["brand", "subcategory", "year"], "left").select(
@@ -268,8 +269,9 @@ def product_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _list_value_cells(t: Tables) -> DataFrame:
+    """Listed-price totals of the pairs that occur, stored: grids read them several times."""
     kept = sales_by_product(t).where(F.col("subcategory").isNotNull() & F.col("brand").isNotNull())
-    return kept.groupBy("subcategory", "brand").agg(F.sum("original_price_inr").alias("v"))
+    return materialize(kept.groupBy("subcategory", "brand").agg(F.sum("original_price_inr").alias("v")), "grid-cells")
 
 
 def _dense(cells: DataFrame, brands: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar with a row added for every cleaned order date it lacked."""
     t = Tables(spark, data_dir)
-    added = wh.new_calendar_rows(clean_orders(t.landing), t.calendar, FILE_ORDER)
+    added = wh.new_calendar_rows(clean_orders(t.landing, medians=False), t.calendar, FILE_ORDER)
     return t.calendar.select(*wh.CALENDAR_COLUMNS).unionByName(added)
 
 
@@ -58,7 +58,7 @@ def customers_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table with a row added for every new customer id,
     attributes from its first cleaned line."""
     t = Tables(spark, data_dir)
-    added = wh.new_customer_rows(clean_orders(t.landing), t.customers, FILE_ORDER)
+    added = wh.new_customer_rows(clean_orders(t.landing, medians=False), t.customers, FILE_ORDER)
     return t.customers.select(*wh.CUSTOMER_COLUMNS).unionByName(added)
 
 
