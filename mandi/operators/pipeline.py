@@ -39,6 +39,19 @@ NO_FESTIVAL = "No Festival"
 FLAG_COLUMNS = ("is_prime_member", "is_prime_eligible", "is_festival_sale")
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The steps that look at one line at a time (1 and 2 above); works on streams too."""
+    df = with_reader_nulls(lines)
+    df = df.withColumns({
+        "original_price_inr": c.parse_price("original_price_inr"),
+        **{name: c.parse_flag(name) for name in FLAG_COLUMNS},
+    })
+    df = c.parse_rating(df, "customer_rating")
+    df = c.standardise_city(df, "customer_city")
+    df = c.standardise_category(df, "category")
+    return c.parse_delivery_days(df, "delivery_days")
+
+
 def clean_orders(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD,
                  checkpoint: bool = True, medians: bool = True) -> DataFrame:
     """Cleaned order lines with typed columns plus ``corrected_price``;
@@ -51,15 +64,12 @@ def clean_orders(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD,
     missing ratings stay missing. For results that use neither, this saves the
     search for each product's median.
     """
-    df = with_reader_nulls(lines)
-    df = df.withColumns({
-        "original_price_inr": c.parse_price("original_price_inr"),
-        **{name: c.parse_flag(name) for name in FLAG_COLUMNS},
-    })
-    df = c.parse_rating(df, "customer_rating")
-    df = c.standardise_city(df, "customer_city")
-    df = c.standardise_category(df, "category")
-    df = c.parse_delivery_days(df, "delivery_days")
+    return clean_parsed(parse_lines(lines), bulk_threshold, checkpoint, medians)
+
+
+def clean_parsed(df: DataFrame, bulk_threshold: int = BULK_THRESHOLD,
+                 checkpoint: bool = True, medians: bool = True) -> DataFrame:
+    """The steps of :func:`clean_orders` that compare lines, on the result of :func:`parse_lines`."""
     df = drop_error_groups(df, bulk_threshold)
     stored = df
     if checkpoint:

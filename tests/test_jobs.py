@@ -11,7 +11,7 @@ from mandi.operators.duplicates import drop_error_groups
 from mandi.plans import jobs, warehouse
 from mandi.session import shared_folder
 from mandi.sources.tables import LANDING, Tables, table_path
-from mandi.streaming.incremental import ADDED_TABLES, apply_batch, incremental_load
+from mandi.streaming.incremental import ADDED_TABLES, incremental_load, latest_load
 
 
 def test_clean_transactions(spark, tiny_dir, scratch):
@@ -70,7 +70,7 @@ def test_incremental_load_is_restartable(spark, tiny_dir, scratch):
     assert second["txn_fact"] > first["txn_fact"]
     assert added() == second
     fact = Tables(spark, tiny_dir).fact.select("transaction_id").unionByName(
-        spark.read.parquet(f"{out}/txn_fact_added").select("transaction_id"))
+        spark.read.parquet(f"{latest_load(spark, out)}/txn_fact_added").select("transaction_id"))
     assert fact.count() == fact.distinct().count()
     assert run_folders(spark) == stored_before
 
@@ -107,16 +107,31 @@ def test_incremental_load_reads_dated_folder_trees(spark, tiny_dir, scratch):
     assert sorted(rows) == sorted(direct)
 
 
-def test_a_batch_that_runs_again_changes_no_table(spark, tiny_dir, scratch):
-    tables = Tables(spark, tiny_dir)
-
-    def stored():
-        apply_batch(tables.landing, tables, scratch, 3)
-        return {name: spark.read.parquet(f"{scratch}/{name}_added").count() for name in ADDED_TABLES}
+def test_batches_give_the_facts_of_one_load(spark, tiny_dir, scratch):
+    """Copies of a line in different batches, and medians over all of them, count as in one load."""
+    lines = spark.read.parquet(table_path(tiny_dir, LANDING))
+    part = F.pmod(F.xxhash64("src_row", "transaction_id"), F.lit(5))
+    for i in range(5):
+        lines.where(part == i).coalesce(1).write.parquet(f"{scratch}/landing/{i}/{LANDING}.parquet")
+        if i in (1, 4):
+            incremental_load(spark, tiny_dir, f"{scratch}/parts", f"{scratch}/landing", files_per_batch=1)
+    jobs.load_warehouse(spark, tiny_dir, f"{scratch}/whole", copy_fact=False)
+    found, want = (spark.read.parquet(f"{folder}/txn_fact_added") for folder in (latest_load(spark, f"{scratch}/parts"), f"{scratch}/whole"))
+    # The whole load also merges the catalog, so it accepts sales of products that are new there.
+    want = want.join(Tables(spark, tiny_dir).products, "product_id", "left_semi").select(*found.columns)
+    assert found.count() > 0 and sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+
+
+def test_an_interrupted_load_is_ignored_and_done_again(spark, tiny_dir, scratch):
+    def added():
+        return sorted(map(tuple, incremental_load(spark, tiny_dir, f"{scratch}/out").collect()))
 
-    first = stored()
-    assert first["fact_rejects"] > 0
-    assert stored() == first
+    # As if a first load had stopped after its first table.
+    spark.range(3).write.parquet(f"{scratch}/out/loads/load=1/time_dim_added")
+    first = added()
+    assert latest_load(spark, f"{scratch}/out").endswith("load=2") and [name for name, _ in first] == sorted(ADDED_TABLES)
+    assert dict(first)["fact_rejects"] > 0 and added() == first
+    assert latest_load(spark, f"{scratch}/out").endswith("load=2")
 
 
 def test_merged_products_are_stored_with_counts_and_merge_only_once(spark, tiny_dir, scratch):
