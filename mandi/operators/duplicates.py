@@ -53,21 +53,24 @@ def _group_sizes(keyed: DataFrame) -> DataFrame:
     return keyed.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("group_size"))
 
 
-def _attach_sizes(keyed: DataFrame, sizes: DataFrame, null_safe: bool) -> DataFrame:
-    if not null_safe:
-        return keyed.join(sizes, list(_KEY))
-    right = sizes.select(*[F.col(k).alias(k + "_r") for k in _KEY], "group_size")
-    cond = reduce(lambda a, b: a & b, [keyed[k].eqNullSafe(right[k + "_r"]) for k in _KEY])
-    return keyed.join(right, cond).drop(*[k + "_r" for k in _KEY])
-
-
 def find_duplicate_lines(lines: DataFrame) -> DataFrame:
     """Every line whose key occurs on two or more lines, with the group size.
-    Here NULL key parts compare equal to each other."""
+    Here NULL key parts compare equal to each other.
+
+    Lines without any key part may be a large share of a broken export. Their number is a
+    single count, and a made-up amount for each line spreads them over all tasks of the join."""
     keyed = with_duplicate_key(lines)
-    sizes = _group_sizes(keyed).where(F.col("group_size") > 1)
-    return _attach_sizes(keyed, sizes, null_safe=True).select(
-        "src_row", "transaction_id", *KEY_COLUMNS, "group_size")
+    bare = F.coalesce(*_KEY).isNull()
+    sizes = _group_sizes(keyed.where(~bare)).where(F.col("group_size") > 1)
+    right = sizes.select(*[F.col(k).alias(k + "_r") for k in _KEY], "group_size")
+    # Real amounts begin with "n:" or "t:", so these meet no group.
+    line = F.concat(F.lit("line:"), F.xxhash64("src_row", "transaction_id").cast("string"))
+    left = keyed.withColumns({"__bare": bare, _KEY[3]: F.when(bare, line).otherwise(F.col(_KEY[3]))})
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k + "_r"]) for k in _KEY])
+    n_bare = keyed.where(bare).agg(F.count(F.lit(1)).alias("n")).scalar()
+    size = F.when(F.col("__bare"), n_bare).otherwise(F.col("group_size"))
+    return (left.join(right, cond, "left").withColumn("group_size", size).where(F.col("group_size") > 1)
+            .select("src_row", "transaction_id", *KEY_COLUMNS, "group_size"))
 
 
 def classify_duplicate_lines(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD) -> DataFrame:
@@ -75,7 +78,7 @@ def classify_duplicate_lines(lines: DataFrame, bulk_threshold: int = BULK_THRESH
     keyed = with_duplicate_key(lines).where(_complete_key())
     sizes = _group_sizes(keyed).where(F.col("group_size") > 1)
     label = F.when(F.col("group_size") >= bulk_threshold, GENUINE_BULK).otherwise(DATA_ERROR)
-    return _attach_sizes(keyed, sizes, null_safe=False).select(
+    return keyed.join(sizes, list(_KEY)).select(
         "src_row", "transaction_id", *KEY_COLUMNS, "group_size", label.alias("duplicate_type"))
 
 

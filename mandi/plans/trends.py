@@ -36,10 +36,8 @@ def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (year, customer segment): buying customers, customers with more
     than one order that year, and their share in percent."""
     t = Tables(spark, data_dir)
-    sales = with_customers(with_calendar(t.fact, t.calendar), t.customers).where(
-        F.col("customer_segment").isNotNull())
-    per_customer = sales.groupBy("year", "customer_segment", "customer_id").agg(
-        F.count(F.lit(1)).alias("orders"))
+    orders = with_calendar(t.fact, t.calendar).groupBy("customer_id", "year").agg(F.count(F.lit(1)).alias("orders"))
+    per_customer = with_customers(orders, t.customers).where(F.col("customer_segment").isNotNull())
     return per_customer.groupBy("year", "customer_segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("orders") > 1).alias("repeat_customers"),

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from mandi.plans import customers, executive, geo, inventory
+from mandi.plans import customers, executive, geo, inventory, trends
 
 
 @pytest.mark.parametrize("query,key", [
@@ -14,6 +14,7 @@ from mandi.plans import customers, executive, geo, inventory
     (geo.geo_revenue, "customer_id"),
     (geo.geo_totals, "customer_id"),
     (geo.geo_drilldown, "customer_id"),
+    (trends.repeat_purchase_rate, "customer_id"),
     (inventory.top_products, "product_id"),
     (inventory.product_demand, "product_id"),
     (inventory.rating_vs_sales, "product_id"),

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mandi.functions.quantiles import grouped_quantiles
 from mandi.operators import duplicates, outliers
@@ -123,3 +124,21 @@ def test_hot_customer_duplicate_drop_matches_brute_force(spark):
     summary = {r.duplicate_type: r["count"] for r in duplicates.summarise_duplicates(lines).collect()}
     assert summary == {duplicates.GENUINE_BULK: 600,
                        duplicates.DATA_ERROR: 150 * 2 + 50 * 3 + 1000 * 2}
+
+
+def test_lines_without_a_key_are_spread_over_tasks(spark):
+    # Made-up export in which most lines lost all four key columns.
+    rows = [(i, None, None, "NA", "") for i in range(2000)] + [(i, "C1", None, None, "5.0") for i in range(2000, 2003)]
+    rows += [(3000, "C2", None, None, None)]
+    schema = "src_row bigint, customer_id string, product_id string, order_date string, final_amount_inr string"
+    lines = spark.createDataFrame(rows, schema).withColumn("transaction_id", F.lit("T"))
+    old = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = duplicates.find_duplicate_lines(lines).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert Counter(r.group_size for r in found) == {2000: 2000, 3: 3}
+    assert max(Counter(r.task for r in found).values()) < 500
