@@ -57,6 +57,20 @@ def test_quality_counts_and_verdict(spark):
     assert got[103].n_repeat_words == 120 and not got[103].kept
 
 
+def test_long_texts_have_a_narrower_band(spark):
+    """Made-up texts that mix noise into every tenth word: a long one is rejected, usual ones of any length stay."""
+    rng = random.Random(8)
+    mixed = " ".join("".join(rng.choice("qxzjkvw") for _ in range(4)) if i % 10 == 0 else rng.choice(WORDS) for i in range(4000))
+    rows = [(i, sentence(rng, 60 if i % 2 else 1000), "en") for i in range(80)] + [(100, mixed, "en")]
+    got = {r.doc_id: r for r in rate_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert all(got[i].kept for i in range(80)) and not got[100].kept and not got[100].base_failed
+
+
+def test_rating_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, bits string, median int")
+    assert rate_documents(docs).collect() == []
+
+
 def test_every_text_teaches_the_language_model(spark):
     texts = ["plain words", "| a | b |\n| 1 | 2 |", "<p>&amp;</p>", "", None]
     total = count_grams(spark.createDataFrame([(t,) for t in texts], "text string")).agg(F.sum("n")).first()[0]
