@@ -82,6 +82,13 @@ def read_number(c: Column | str) -> Column:
     return F.regexp_extract(col_of(c), _NUMBER_RE, 0).try_cast("double")
 
 
+def read_amount(c: Column | str) -> Column:
+    """Amount text as an exact decimal number, so that sums don't depend on their
+    order. Missing tokens, other text and numbers of 1e30 and above give NULL."""
+    text = strip(null_if_missing(c))
+    return F.when(read_number(text).isNotNull(), text.try_cast("decimal(38,8)"))
+
+
 def map_values(c: Column, mapping: dict[str, str]) -> Column:
     """Replace values found in ``mapping`` (alias -> canonical); NULL if absent."""
     by_target: dict[str, list[str]] = {}

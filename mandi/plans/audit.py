@@ -1,12 +1,12 @@
-"""What became of the export lines: customer history, load reconciliation."""
+"""What became of the export lines: customer history, load reconciliation, completeness of sales."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mandi.functions.cleaning import parse_order_date, parse_price, parse_rating
-from mandi.functions.text import is_missing, null_if_missing, read_number, strip
+from mandi.functions.text import is_missing, null_if_missing, read_amount, read_number, strip
 from mandi.operators.duplicates import mark_error_groups
 from mandi.operators.history import versions
 from mandi.operators.warehouse import NAME_MAX_CHARS
@@ -61,3 +61,21 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
               .unionByName(left.select("src_file", "lines").unionByName(new.select("src_file", F.lit(-1).cast("bigint").alias("lines")))
                            .groupBy("src_file").agg(F.sum("lines").alias("lines")).withColumn("outcome", F.lit("REPEATED_ID"))))
     return counts.where(F.col("lines") > 0).select("src_file", "outcome", "lines")
+
+
+def sales_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and sales of each order month as known at the end of each later month
+    in which lines for it arrived, so that late lines aren't mistaken for falling sales."""
+    month = F.trunc(parse_order_date("order_date"), "month")
+    # Lines with equal src_row are copies; distinct on the parsed values shuffles little.
+    lines = Tables(spark, data_dir).landing.select(
+        "src_row", month.alias("order_month"), F.trunc(F.col("ingest_ts").cast("date"), "month").alias("arrived"),
+        read_amount("final_amount_inr").alias("amount")).where(F.col("order_month").isNotNull()).distinct()
+    cells = lines.groupBy("order_month", F.greatest("arrived", "order_month").alias("known_month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("amount"), F.lit(0)).alias("sales"))
+    whole = Window.partitionBy("order_month")
+    so_far = whole.orderBy("known_month")
+    known = cells.select("order_month", "known_month", F.sum("orders").over(so_far).alias("orders"),
+                         F.sum("sales").over(so_far).cast("double").alias("sales"), F.sum("sales").over(whole).cast("double").alias("all"))
+    return known.select("order_month", "known_month", "orders", "sales",
+                        F.when(F.col("all") != 0, 100 * F.col("sales") / F.col("all")).alias("sales_pct"))

@@ -1,10 +1,10 @@
-"""Sales forecasts for inventory planning."""
+"""Forecasts of sales per product subcategory and of spend per customer."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandi.plans.marts import with_calendar, with_products
@@ -12,6 +12,10 @@ from mandi.sources.tables import Tables
 
 FIRST_MONTH = dt.date(2024, 1, 1)
 LEAST_GROWTH, MOST_GROWTH = 0.5, 2.0
+# An order counts this much less for each year that it is older.
+YEARLY_DECAY = 0.95
+# A customer's own mean order value counts in full only beside this many average orders.
+PRIOR_ORDERS = 50
 
 
 def forecast_months(monthly: DataFrame, first_month: dt.date) -> DataFrame:
@@ -60,3 +64,42 @@ def subcategory_forecast(spark: SparkSession, data_dir: str, first_month: dt.dat
     start = F.make_date(F.floor(F.col("month") / 12).cast("int"), (F.col("month") % 12 + 1).cast("int"), F.lit(1))
     return (forecast_months(monthly, first_month).join(monthly, ["subcategory", "month"], "left")
             .select("subcategory", start.alias("month_start"), "forecast", F.coalesce("sales", F.lit(0.0)).alias("actual")))
+
+
+def forecast_spend(facts: DataFrame, as_of: dt.date) -> DataFrame:
+    """Expected spend of each customer in the twelve months from ``as_of`` on.
+
+    Most customers order less than once a year, so one year's spend is mostly chance. A
+    customer's share follows from how often it has ever ordered, older orders counting a
+    little less, times its mean order value, drawn towards that of all. The shares
+    add up to what earlier customers spent in the last twelve months, brought up by the yearly
+    growth of all sales. Returns ``customer_id``, ``forecast`` and ``actual``, the true
+    sum; facts from ``as_of`` on have no influence on the forecast.
+    """
+    start, day = F.lit(as_of), F.col("date_key")
+    back = F.when(day < start, F.floor(F.months_between(F.date_sub(start, 1), day) / 12))
+    price = F.col("corrected_price")
+    ahead = (day >= start) & (day < F.add_months(start, 12))
+
+    def spent(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, price)).cast("double"), F.lit(0.0))
+
+    customers = facts.where(F.col("customer_id").isNotNull()).withColumn("back", back).groupBy("customer_id").agg(
+        F.count("back").alias("orders"), F.sum(F.pow(F.lit(YEARLY_DECAY), "back")).alias("pace"), F.max("back").alias("since"),
+        spent(day < start).alias("spend"), spent(F.col("back") == 0).alias("y0"), spent(F.col("back") == 2).alias("y2"),
+        spent(ahead).alias("actual")).where(F.col("orders") > 0)
+    mean = customers.agg(F.sum("spend") / F.sum("orders")).scalar()
+    share = F.col("pace") * (F.col("spend") + PRIOR_ORDERS * mean) / (F.col("orders") + PRIOR_ORDERS)
+    shares = customers.withColumn("share", F.greatest(share, F.lit(0.0)))
+    t = shares.agg(F.sum("share").alias("share"), F.sum("y0").alias("y0"), F.sum("y2").alias("y2"),
+                   F.sum(F.when(F.col("since") > 0, F.col("y0"))).alias("earlier"))
+    growth = F.when((F.col("y0") > 0) & (F.col("y2") > 0), F.sqrt(F.col("y0") / F.col("y2"))).otherwise(1.0)
+    growth = F.least(F.greatest(growth, F.lit(LEAST_GROWTH)), F.lit(MOST_GROWTH))
+    # Without customers from before the last twelve months, all count as such.
+    rate = t.select(F.when(F.col("share") > 0, F.greatest(F.coalesce("earlier", "y0"), F.lit(0.0)) * growth / F.col("share")).otherwise(0.0)).scalar()
+    return shares.select("customer_id", (F.col("share") * rate).alias("forecast"), "actual")
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = FIRST_MONTH) -> DataFrame:
+    """Forecast and true spend of every customer with purchases before ``as_of``, in the year from then on."""
+    return forecast_spend(Tables(spark, data_dir).fact, as_of)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandi.functions.cleaning import parse_order_date
-from mandi.functions.text import null_if_missing, read_number, strip
+from mandi.functions.text import read_amount
 from mandi.session import run_folder
 from mandi.sources.tables import LANDING, table_path
 from mandi.streaming.incremental import landing_stream
@@ -26,11 +26,8 @@ SCHEMA = "order_date date, orders bigint, sales double"
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Orders and sales per order day; lines with equal ``src_row`` count once,
     those without a readable day don't count, unreadable amounts add nothing."""
-    text = strip(null_if_missing("final_amount_inr"))
-    # Only texts that are numbers as a whole; 1e30 and above don't fit and add nothing.
-    amount = F.when(read_number(text).isNotNull(), text.try_cast("decimal(38,8)"))
     return (lines.dropDuplicates(["src_row"])
-            .select(parse_order_date("order_date").alias("order_date"), amount.alias("amount"))
+            .select(parse_order_date("order_date").alias("order_date"), read_amount("final_amount_inr").alias("amount"))
             .where(F.col("order_date").isNotNull()).groupBy("order_date")
             .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("sales")))
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mandi.plans import clusters, forecast, suggestions
+from mandi.plans import bundles, clusters, forecast, suggestions
 from tests.minidata import fact_row, write_warehouse
 
 START = dt.date(2024, 1, 1)
@@ -97,3 +97,41 @@ def test_few_different_customers_are_segments_of_their_own(spark, scratch, custo
             for c in range(customers) for i in range(c + 1) for twin in "xy"]
     found = clusters.customer_clusters(spark, write_warehouse(spark, scratch, rows)).collect()
     assert {(r.customer_id, r.segment) for r in found} == {(f"C{c}{twin}", customers - 1 - c) for c in range(customers) for twin in "xy"}
+
+
+def test_spend_forecast_finds_the_best_customers(spark, data_root):
+    rows = forecast.customer_value_forecast(spark, f"{data_root}/sf0.1").toPandas()
+    facts = spark.read.parquet(f"{data_root}/sf0.1/txn_fact.parquet").select("customer_id", "date_key", F.col("corrected_price").cast("double").alias("price")).toPandas()
+    early = facts[facts.date_key < START]
+    ahead = facts[(facts.date_key >= START) & (facts.date_key < dt.date(2025, 1, 1))].groupby("customer_id").price.sum()
+    rows = rows.set_index("customer_id").sort_index()
+    assert set(rows.index) == set(early.customer_id) and rows.index.is_unique
+    assert np.allclose(rows.actual, ahead.reindex(rows.index).fillna(0.0))
+    assert (rows.forecast >= 0).all() and abs(rows.forecast.sum() / rows.actual.sum() - 1) <= 0.2
+    rows["last"] = early[early.date_key >= dt.date(2023, 1, 1)].groupby("customer_id").price.sum().reindex(rows.index).fillna(0.0)
+    best, plain = (rows.sort_values(by, ascending=False, kind="stable").actual.head(len(rows) // 10).sum() for by in ("forecast", "last"))
+    assert best >= 1.1 * plain
+
+
+def test_later_facts_change_no_spend_forecast(spark, scratch):
+    rows = [fact_row(f"T{i}", dt.date(2021 + i % 3, 12, 31), f"C{i % 4}", price=f"{100 + i}.00") for i in range(24)]
+    late = [fact_row("L1", START, "C1", price="5000.00"), fact_row("L2", START, "new"), fact_row("L3", dt.date(2025, 1, 1), "C1")]
+    one, two = ({r.customer_id: r for r in forecast.customer_value_forecast(spark, write_warehouse(spark, f"{scratch}/{name}", facts)).collect()}
+                for name, facts in (("a", rows), ("b", rows + late)))
+    assert {c: r.forecast for c, r in one.items()} == pytest.approx({c: r.forecast for c, r in two.items()})
+    assert len(one) == 4 and {c: r.actual for c, r in two.items()} == {"C0": 0.0, "C1": 5000.0, "C2": 0.0, "C3": 0.0}
+    assert forecast.customer_value_forecast(spark, write_warehouse(spark, f"{scratch}/c", [])).count() == 0
+
+
+@pytest.mark.parametrize("least", [1, 2, 4, 9])
+def test_bundles_count_every_customer(spark, least):
+    draw = np.random.default_rng(least)
+    baskets = {f"c{i}": {f"p{p}" for p in draw.choice(12, draw.integers(1, 5), replace=False)} for i in range(40)}
+    baskets |= {f"reseller{i}": {f"p{p}" for p in range(12 - i)} for i in range(5)}
+    rows = [(c, p) for c, own in baskets.items() for p in own for _ in range(2)]
+    found = bundles.bundles(spark.createDataFrame(rows, "customer_id string, product_id string"), least).collect()
+    holders = {p: {c for c, own in baskets.items() if p in own} for p in sorted({p for _, p in rows})}
+    expected = {(a, b): (len(holders[a]), len(holders[b]), len(holders[a] & holders[b])) for a in holders for b in holders
+                if a < b and len(holders[a] & holders[b]) >= least and len(holders[a] & holders[b]) * len(baskets) > len(holders[a]) * len(holders[b])}
+    assert expected and {(r.product_a, r.product_b): (r.customers_a, r.customers_b, r.customers_both) for r in found} == expected
+    assert len(found) == len(expected)
