@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mandi.llm.arrow_text import span_hash, text_bytes, word_spans
-from mandi.llm.corpus_keys import answers, asked_by_batch, asked_by_block, count_blocks, in_blocks, look_up, merged, tally, with_answers
+from mandi.llm.corpus_keys import answers, asked_by_batch, asked_by_block, count_blocks, in_blocks, look_up_many, merged, tally, with_answers
 
 DEPTH = 5
 END = 0xFF  # occurs in no UTF-8 text
@@ -242,12 +242,12 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         top = shared.value
         data, offsets = text_bytes(part.column("text"))
         keys, spans = gram_keys(data, offsets)
-        deep = look_up(found.get(GRAMS), keys, np.nan)
+        deep = look_up_many(found.get(GRAMS), keys, np.nan)
         last, byte = _last_and_next(keys)
         chance = np.where(np.isnan(deep), top.alone[last, byte], top.share[last, byte] + top.rest[last] * deep)
         score = np.add.reduceat(np.log10(chance), spans[:-1])
         words, spans = word_keys(data, offsets)
-        seen = look_up(found.get(WORDS), words, 0)
+        seen = look_up_many(found.get(WORDS), words, 0)
         logs = np.concatenate([[0.0], np.cumsum(np.log10(seen + 0.5))])
         known = np.concatenate([[0], np.cumsum(seen > 0)])
         tokens = np.diff(spans) + 1

@@ -280,10 +280,16 @@ def with_answers(blocks: DataFrame, replies: DataFrame, use: Callable, schema: s
 
 
 def look_up(found: tuple[np.ndarray, np.ndarray] | None, wanted: np.ndarray, missing: float) -> np.ndarray:
-    """The value of each wanted key, or ``missing``.
+    """The value of each wanted key, or ``missing``."""
+    if found is None:
+        return np.full(len(wanted), missing)
+    keys, values = found
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], missing)
 
-    Found by hashing: a binary search for keys in the order of a text takes three times as long.
-    """
+
+def look_up_many(found: tuple[np.ndarray, np.ndarray] | None, wanted: np.ndarray, missing: float) -> np.ndarray:
+    """The same by hashing, which is faster if there are many more wanted keys than found ones."""
     if found is None:
         return np.full(len(wanted), missing)
     keys, values = found
