@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandi.functions.text import null_if_missing, read_number, strip
+from mandi.session import materialize
 
+# Up to so many groups, their 128-bit digests are copied to every task.
+FEW_GROUPS = 2_000_000
 BULK_THRESHOLD = 5
 GENUINE_BULK = "Genuine Bulk Order"
 DATA_ERROR = "Data Error Duplicate"
@@ -101,9 +104,22 @@ def error_groups(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD) -> Data
     return sizes.where((F.col("group_size") >= 2) & (F.col("group_size") < bulk_threshold)).select(*_KEY)
 
 
-def drop_error_groups(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD) -> DataFrame:
+def _digest() -> list[Column]:
+    """128 bits that tell complete keys apart; NULL for the others."""
+    return [F.when(_complete_key(), F.xxhash64(F.lit(seed), *_KEY)).alias(f"__digest_{seed}") for seed in (1, 2)]
+
+
+def drop_error_groups(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD, store: bool = False) -> DataFrame:
     """All lines except every line of a complete-key group of 2 to
-    ``bulk_threshold - 1`` lines; columns unchanged."""
+    ``bulk_threshold - 1`` lines; columns unchanged.
+
+    With ``store`` the groups are stored first. Unless there are very many, the
+    wide lines then stay where they are instead of moving to their groups."""
+    if store:
+        groups = materialize(error_groups(lines, bulk_threshold).select(*_digest()), "error-groups")
+        if groups.count() <= FEW_GROUPS:
+            return (with_duplicate_key(lines).select(*lines.columns, *_digest())
+                    .join(F.broadcast(groups), groups.columns, "left_anti").select(*lines.columns))
     return (with_duplicate_key(lines).join(error_groups(lines, bulk_threshold), list(_KEY), "left_anti")
             .select(*lines.columns))
 

@@ -70,7 +70,7 @@ def clean_orders(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD,
 def clean_parsed(df: DataFrame, bulk_threshold: int = BULK_THRESHOLD,
                  checkpoint: bool = True, medians: bool = True) -> DataFrame:
     """The steps of :func:`clean_orders` that compare lines, on the result of :func:`parse_lines`."""
-    df = drop_error_groups(df, bulk_threshold)
+    df = drop_error_groups(df, bulk_threshold, store=checkpoint)
     stored = df
     if checkpoint:
         stored = materialize(df, "deduplicated-lines")

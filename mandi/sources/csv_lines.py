@@ -69,7 +69,8 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
     blocks = blocks.withColumn("above", F.coalesce(F.sum("starts").over(above), F.lit(0)))
     blocks = blocks.select("file", "block", "opens_inside", "above", F.min("above").over(Window.partitionBy("file")).alias("header"))
 
-    lines = lines.join(blocks, ["file", "block"]).select(
+    # One small row for each block: the lines themselves needn't move.
+    lines = lines.join(F.broadcast(blocks), ["file", "block"]).select(
         "file", "arrived", "block", "at", "value", "header",
         (F.col("above") + F.when(F.col("opens_inside"), F.col("inner")).otherwise(F.col("outer"))).alias("src_row"),
         ((F.col("inside") == F.col("opens_inside").cast("int")) & (F.col("quotes") % 2 == 0)).alias("whole"))
