@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mandi.session import materialize
 from mandi.sources.tables import Tables
 
 AS_OF = dt.date(2024, 1, 1)
 SUGGESTIONS = 5
 # A customer's own purchases count in full only beside this many average ones.
 PRIOR = 4.0
+# A task sorts about so many offers (100 bytes each).
+TASK_OFFERS = 1_000_000
 ANY = "*"  # stands for the average purchase; subcategories get a prefix
 
 
@@ -46,7 +50,8 @@ def suggest(facts: DataFrame, products: DataFrame, count: int = SUGGESTIONS) ->
     customer: how much more often than usual people buy there who bought what the
     customer did. Only a few products of each subcategory can be among the best,
     namely its best sellers, as many as asked for and as the customer has bought
-    there already, so only these are looked at. Returns ``customer_id``, ``rank`` and
+    there already, so only these are looked at. Their number sets the number of tasks,
+    so that no task has to sort more of them the more customers there are. Returns ``customer_id``, ``rank`` and
     ``product_id``; fewer rows if fewer products remain.
     """
     catalog = products.select("product_id", F.concat(F.lit("s"), F.coalesce("subcategory", F.lit(""))).alias("kind"))
@@ -66,8 +71,12 @@ def suggest(facts: DataFrame, products: DataFrame, count: int = SUGGESTIONS) ->
              .groupBy("customer_id", F.col("next").alias("kind")).agg(F.sum(F.col("n") * F.col("lift")).alias("lift")))
     places = lifts.join(taste.select("customer_id", "kind", "products"), ["customer_id", "kind"], "left").join(kinds, "kind")
     last = F.least(F.col("size"), F.coalesce("products", F.lit(0)) + count)
-    offers = (places.withColumn("place", F.explode(F.sequence(F.lit(1), last.cast("int"))))
-              .join(shelf, ["kind", "place"]).join(bought, ["customer_id", "product_id"], "left_anti"))
+    places = materialize(places.select("customer_id", "kind", "lift", last.cast("int").alias("last")), "suggestion-places")
+    expected = places.agg(F.sum("last")).first()[0] or 0
+    tasks = max(math.ceil(expected / TASK_OFFERS), facts.sparkSession.sparkContext.defaultParallelism)
+    offers = (places.withColumn("place", F.explode(F.sequence(F.lit(1), "last"))).join(shelf, ["kind", "place"])
+              .repartition(tasks, "customer_id", "product_id").join(bought, ["customer_id", "product_id"], "left_anti")
+              .repartition(tasks, "customer_id"))
     best = Window.partitionBy("customer_id").orderBy(F.desc(F.col("sales") * F.col("lift")), "product_id")
     return offers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("customer_id", "rank", "product_id")
 

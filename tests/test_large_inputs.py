@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mandi.operators.duplicates import drop_error_groups
+from mandi.plans import suggestions
 from mandi.sources.csv_lines import numbered_records
 from mandi.sources.tables import Tables
 
@@ -46,3 +47,11 @@ def test_many_groups_of_duplicates_are_joined_by_key(spark, tiny_dir, monkeypatc
     monkeypatch.setattr("mandi.operators.duplicates.FEW_GROUPS", 0)
     many = drop_error_groups(lines, store=True)
     assert few.exceptAll(many).count() == many.exceptAll(few).count() == 0
+
+
+def test_more_offers_get_more_tasks(spark, tiny_dir, monkeypatch):
+    usual = suggestions.product_suggestions(spark, tiny_dir).collect()
+    monkeypatch.setattr(suggestions, "TASK_OFFERS", 20)
+    spread = suggestions.product_suggestions(spark, tiny_dir)
+    assert spread.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+    assert sorted(spread.collect()) == sorted(usual)
