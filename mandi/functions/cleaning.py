@@ -177,15 +177,14 @@ def parse_delivery_days(df: DataFrame, column: str = "delivery_days", out: str |
                         max_days: int = 30) -> DataFrame:
     """'Same Day' -> 0, '1-2 days' -> 1.5, '3' -> 3; values outside 0..max_days -> NULL.
 
-    Only the first two digit runs matter; they are taken with two plain
-    regular-expression extractions (empty when absent).
+    Only the first two digit runs matter (NULL when absent).
     """
-    t, a, b, days = (_tmp(column, x) for x in ("t", "a", "b", "days"))
+    t, runs, a, b, days = (_tmp(column, x) for x in ("t", "runs", "a", "b", "days"))
     raw = F.col(column)
     return _staged(df, column, out, [
         {t: lambda: F.lower(strip(raw))},
-        {a: lambda: F.regexp_extract(t, "([0-9]+)", 1).try_cast("double"),
-         b: lambda: F.regexp_extract(t, "[0-9]+[^0-9]+([0-9]+)", 1).try_cast("double")},
+        {runs: lambda: F.transform(F.regexp_extract_all(t, F.lit("[0-9]+"), 0), lambda x: x.try_cast("double"))},
+        {a: lambda: F.get(runs, 0), b: lambda: F.get(runs, 1)},
         {days: lambda: F.when(F.col(t).contains("same"), F.lit(0.0))
          .when(F.col(b).isNotNull(), (F.col(a) + F.col(b)) / 2).otherwise(F.col(a))},
     ], lambda: _unless_missing(raw, F.when(F.col(days).between(0, max_days), F.col(days))))
