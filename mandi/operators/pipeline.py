@@ -46,10 +46,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "original_price_inr": c.parse_price("original_price_inr"),
         **{name: c.parse_flag(name) for name in FLAG_COLUMNS},
     })
+    # The transform in here ends Spark's generated method. All cleaners in a single
+    # one would pass the 8,000 bytes up to which the JVM compiles a method.
+    df = c.parse_delivery_days(df, "delivery_days")
     df = c.parse_rating(df, "customer_rating")
     df = c.standardise_city(df, "customer_city")
-    df = c.standardise_category(df, "category")
-    return c.parse_delivery_days(df, "delivery_days")
+    return c.standardise_category(df, "category")
 
 
 def clean_orders(lines: DataFrame, bulk_threshold: int = BULK_THRESHOLD,

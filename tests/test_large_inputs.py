@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mandi.operators.duplicates import drop_error_groups
+from mandi.operators.pipeline import parse_lines
 from mandi.plans import suggestions
 from mandi.sources.csv_lines import numbered_records
 from mandi.sources.tables import Tables
@@ -55,3 +56,15 @@ def test_more_offers_get_more_tasks(spark, tiny_dir, monkeypatch):
     spread = suggestions.product_suggestions(spark, tiny_dir)
     assert spread.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
     assert sorted(spread.collect()) == sorted(usual)
+
+
+def test_jvm_compiles_the_line_parsers(spark, tiny_dir):
+    """The JVM interprets methods above 8,000 bytes, which is far slower."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        parsed = parse_lines(spark.read.parquet(f"{tiny_dir}/txn_raw.parquet"))
+        code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(parsed._jdf.queryExecution().executedPlan())
+        sizes = [code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sizes and max(sizes) <= 8000
