@@ -91,13 +91,13 @@ def parse(column: pa.Array, length: int) -> Parse:
     low, high = np.maximum(before, at + TRIGGER - length), np.minimum(at, offsets[text + 1] - length)
     some = low <= high
     at, low, high = at[some], low[some], high[some]
-    # Starts of all strings, less those of strings with a trigger.
+    # Starts of all strings, less those of strings with a trigger. No line has a place twice.
     open_ = np.zeros(len(data) + 1, np.int32)
     whole = np.flatnonzero(np.diff(offsets) >= length)
-    np.add.at(open_, offsets[whole], 1)
-    np.add.at(open_, offsets[whole + 1] - length + 1, -1)
-    np.add.at(open_, low, -1)
-    np.add.at(open_, high + 1, 1)
+    open_[offsets[whole]] += 1
+    open_[offsets[whole + 1] - length + 1] -= 1
+    open_[low] -= 1
+    open_[high + 1] += 1
     return Parse(data, offsets, rolling, triggers, at, low, high, np.flatnonzero(np.cumsum(open_[:-1]) > 0))
 
 
@@ -105,22 +105,60 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
     return np.unique(keys, return_inverse=True)[1].astype(np.int64)
 
 
+def _pair_order(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Order pairs of numbers from 0 on.
+
+    A pair and its place are sorted as one number if they fit, which is several times faster.
+    """
+    if not len(high):
+        return np.zeros(0, np.int64)
+    places, lows = len(high).bit_length(), int(low.max()).bit_length()
+    if int(high.max()).bit_length() + lows + places > 64:
+        return np.lexsort((low, high))
+    pairs = high.astype(np.uint64) << np.uint64(lows) | low.astype(np.uint64)
+    pairs = pairs << np.uint64(places) | np.arange(len(high), dtype=np.uint64)
+    pairs.sort()
+    return (pairs & np.uint64((1 << places) - 1)).astype(np.int64)
+
+
 def suffix_ranks(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarray:
     """Rank the suffixes of all phrases by their first ``depth`` bytes and more.
 
-    Ranks by seven bytes come first; then each round doubles the length.
+    Ranks by the first few bytes come first; then each round doubles the length
+    and sorts only suffixes that still share a rank. A rank is the number of smaller suffixes.
     """
+    if not len(data):
+        return np.zeros(0, np.int64)
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    padded = np.concatenate([data, np.zeros(7, np.uint8)])
-    key = np.zeros(len(data), np.uint64)
-    for i in range(7):
-        key = key << np.uint64(8) | np.where(left > i, padded[i : i + len(data)], 0).astype(np.uint64)
-    rank, done = _ranks(key << np.uint64(8) | np.minimum(left, 7).astype(np.uint64)), 7
-    while done < depth:
-        after = np.zeros(len(data), np.int64)
-        more = np.flatnonzero(left > done)
-        after[more] = rank[more + done] + 1
-        rank, done = _ranks(rank * (len(data) + 1) + after), 2 * done
+    letters = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.uint64)  # 0 is the end of a phrase
+    base, code = int(letters[-1]) + 1, letters[data]
+    key, done = code.copy(), 1
+    while done < min(depth, len(data)) and (base ** (done + 1)).bit_length() + len(data).bit_length() <= 64:
+        key *= np.uint64(base)
+        key[: len(data) - done] += np.where(left[: len(data) - done] > done, code[done:], np.uint64(0))
+        done += 1
+    rank = np.zeros(len(data), np.int64)
+    own, after = rank, key
+    at = order = _pair_order(key, own)
+    while len(at):
+        after = after[order]
+        # Equal pairs share a rank: that of their old group and the number of smaller ones in it.
+        group = np.concatenate([[True], own[1:] != own[:-1]])
+        first = np.flatnonzero(group | np.concatenate([[True], after[1:] != after[:-1]]))
+        size = np.diff(first, append=len(at))
+        begin = np.flatnonzero(group)
+        begin = begin[np.cumsum(group)[first] - 1]
+        own = np.repeat(own[first] + first - begin, size)
+        rank[at] = own
+        if done >= depth:
+            break
+        shared = np.flatnonzero(np.repeat(size > 1, size))
+        more = left[at[shared]] - done
+        shared, more = shared[more >= 0], more[more >= 0]
+        at, own = at[shared], own[shared]
+        after = np.where(more > 0, rank[np.minimum(at + done, len(data) - 1)] + 1, 0)
+        order = _pair_order(own, after)
+        at, done = at[order], 2 * done
     return rank
 
 
@@ -131,7 +169,9 @@ def corpus_order(parsed: Parse, starts: np.ndarray, length: int) -> np.ndarray:
     The different phrases are sorted with all their suffixes, and so is the
     parse, whose letters are phrases; the two ranks together give the order.
     """
-    edges = np.union1d(parsed.triggers, parsed.offsets[:-1][np.diff(parsed.offsets) > 0])
+    begins = np.zeros(len(parsed.data), bool)
+    begins[parsed.triggers] = begins[parsed.offsets[:-1][np.diff(parsed.offsets) > 0]] = True
+    edges = np.flatnonzero(begins)
     ends = np.append(edges[1:], len(parsed.data))
     text = np.searchsorted(parsed.offsets, edges, "right") - 1
     ends = np.minimum(np.where(ends < parsed.offsets[text + 1], ends + TRIGGER, ends), parsed.offsets[text + 1])
@@ -159,7 +199,7 @@ def corpus_order(parsed: Parse, starts: np.ndarray, length: int) -> np.ndarray:
         step *= 2
     place = np.searchsorted(used, own)
     rest = np.append(row + 1, 0)[np.where(np.append(used[1:] == used[:-1] + 1, False)[place], place + 1, len(row))]
-    return np.lexsort((rest, rank[offsets[phrase[place]] + starts - edges[own]]))
+    return _pair_order(rank[offsets[phrase[place]] + starts - edges[own]], rest)
 
 
 def remove_long_matches(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -186,7 +226,7 @@ def remove_long_matches(docs: DataFrame, text: str = "text", length: int = LENGT
         phrases = look_up(found.get(PHRASES), parsed.phrase_names(length), 1)
         count = parsed.high - parsed.low + 1
         known, mixed = phrases > 1, triggers > phrases
-        return ranges(parsed.low[known], count[known]), np.union1d(ranges(parsed.low[mixed], count[mixed]), parsed.bare)
+        return ranges(parsed.low[known], count[known]), np.concatenate([ranges(parsed.low[mixed], count[mixed]), parsed.bare])
 
     def ask_strings(part: pa.RecordBatch, found: dict) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         parsed = parse(part.column(text), length)
@@ -206,11 +246,13 @@ def remove_long_matches(docs: DataFrame, text: str = "text", length: int = LENGT
         parsed = parse(part.column(text), length)
         data, offsets = parsed.data, parsed.offsets
         known, asked = settle(parsed, found)
-        same = look_up(found.get(STRINGS), mix(parsed.rolling(asked, asked + length)), 0) > 0
+        names = mix(parsed.rolling(asked, asked + length))
+        order = _pair_order(names >> np.uint64(24), np.zeros(len(names), np.int64))  # names nearly in order are found faster
+        same = asked[order][look_up(found.get(STRINGS), names[order], 0) > 0]
         edges = np.zeros(len(data) + 1, np.int32)
-        for starts in (known, asked[same]):
-            np.add.at(edges, starts, 1)
-            np.add.at(edges, starts + length, -1)
+        for starts in (known, same):  # each start comes once
+            edges[starts] += 1
+            edges[starts + length] -= 1
         gone = np.cumsum(edges[:-1]) > 0
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]

@@ -1,6 +1,7 @@
 """Long repeated byte strings, against a count of all strings of made-up texts."""
 
 import random
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -55,5 +56,26 @@ def test_strings_stand_in_the_order_of_their_bytes():
     assert ordered == sorted(ordered)
 
 
+def test_only_suffixes_that_share_a_rank_are_sorted_again(monkeypatch):
+    sorted_, pair_order = [], long_matches._pair_order
+    monkeypatch.setattr(long_matches, "_pair_order", lambda high, low: sorted_.append(len(high)) or pair_order(high, low))
+    rng = random.Random(5)
+    phrases = [bytes(rng.choices(b"abcdefgh", k=rng.randrange(1, 190))) for _ in range(60)]
+    phrases += [phrases[0][3:], b"a" * 150, b"ba" * 60]
+    offsets = np.cumsum([0, *map(len, phrases)])
+    ranks = long_matches.suffix_ranks(np.frombuffer(b"".join(phrases), np.uint8), offsets, 200)
+    suffixes = [p[i:] for p in phrases for i in range(len(p))]
+    ordered = sorted(suffixes)
+    assert ranks.tolist() == [bisect_left(ordered, s) for s in suffixes]
+    assert sum(sorted_) < 2 * len(suffixes)
+
+
+def test_pairs_too_large_for_one_number_are_ordered_too():
+    rng = np.random.default_rng(2)
+    for top in (9, 1 << 40):
+        high, low = rng.integers(top - 5, top, (2, 300))
+        assert long_matches._pair_order(high, low).tolist() == np.lexsort((low, high)).tolist()
+
+
 def test_empty_table(spark):
     assert remove_long_matches(spark.createDataFrame([], "text string")).collect() == []
